@@ -5,11 +5,16 @@ variant keeps each value's JSON type, which tells apart a quoted count
 ("7") from a bare one (7), a fractional count (1.5) from an integer, and a
 JSON null from a missing field -- the distinctions the reject reasons need.
 All of it runs in the JVM; no Python touches a row.
+
+Parsing is expensive, so it happens in stages: :func:`with_payload_fields`
+adds one column per field (its variant value ``v_<field>`` and JSON type
+``t_<field>``); the typed values and the reject reason then read those
+columns instead of re-parsing the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse import config
@@ -21,59 +26,67 @@ ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1
 
 _NUMBER = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
+PAYLOAD_COLUMNS = ["payload_is_object", *(f"v_{f}" for f in FIELDS), *(f"t_{f}" for f in FIELDS)]
 
-def payload(text: Column) -> Column:
-    """The value text parsed as a variant; null for null, empty or malformed JSON."""
-    return F.try_parse_json(text)
 
+def with_payload_fields(df: DataFrame, text_col: str = "msg_value") -> DataFrame:
+    """Adds ``payload_is_object`` and, per field, ``v_<field>`` (variant) and ``t_<field>`` (JSON type).
 
-def field(pl: Column, name: str) -> Column:
-    """The variant at ``$.name``; null when the field is absent or the payload is not an object."""
-    return F.variant_get(pl, f"$.{name}")
+    A missing field has a null type; a JSON null has type VOID.
+    """
+    parsed = df.withColumn("_payload", F.try_parse_json(F.col(text_col)))
+    with_values = parsed.select(
+        "*",
+        F.coalesce(F.schema_of_variant(F.col("_payload")).startswith("OBJECT"), F.lit(False)).alias(
+            "payload_is_object"
+        ),
+        *(F.variant_get(F.col("_payload"), f"$.{f}", "variant").alias(f"v_{f}") for f in FIELDS),
+    ).drop("_payload")
+    return with_values.select("*", *(F.schema_of_variant(F.col(f"v_{f}")).alias(f"t_{f}") for f in FIELDS))
 
 
-def json_type(v: Column) -> Column:
-    """JSON type of a variant value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID (JSON null), ..."""
-    return F.schema_of_variant(v)
+def _v(name: str) -> Column:
+    return F.col(f"v_{name}")
 
 
-def is_object(pl: Column) -> Column:
-    return F.coalesce(json_type(pl).startswith("OBJECT"), F.lit(False))
+def _t(name: str) -> Column:
+    return F.col(f"t_{name}")
 
 
-def is_missing(v: Column) -> Column:
-    t = json_type(v)
+def is_missing(name: str) -> Column:
+    t = _t(name)
     return t.isNull() | (t == "VOID")
 
 
-def as_string(v: Column) -> Column:
+def as_string(name: str) -> Column:
     """A JSON string's text, else null."""
-    return F.when(json_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(_t(name) == "STRING", F.try_variant_get(_v(name), "$", "string"))
 
 
-def as_sensor_id(v: Column) -> Column:
+def as_sensor_id(name: str = "sensor_id") -> Column:
     """A JSON string, or a JSON integer as its decimal text, else null."""
-    t = json_type(v)
-    return F.when(t.isin("STRING", "BIGINT"), F.try_variant_get(v, "$", "string"))
+    return F.when(_t(name).isin("STRING", "BIGINT"), F.try_variant_get(_v(name), "$", "string"))
 
 
-def as_int(v: Column) -> Column:
+def as_int(name: str = "vehicle_count") -> Column:
     """A JSON integer that fits 32 bits, else null."""
-    return F.when(json_type(v) == "BIGINT", F.try_variant_get(v, "$", "int"))
+    return F.when(_t(name) == "BIGINT", F.try_variant_get(_v(name), "$", "int"))
 
 
-def is_number(v: Column) -> Column:
-    return F.coalesce(json_type(v).rlike(_NUMBER), F.lit(False))
+def is_number(name: str) -> Column:
+    return F.coalesce(_t(name).rlike(_NUMBER), F.lit(False))
 
 
-def is_quoted_nan(v: Column) -> Column:
-    return F.coalesce((json_type(v) == "STRING") & (F.try_variant_get(v, "$", "string") == "NaN"), F.lit(False))
+def is_quoted_nan(name: str) -> Column:
+    return F.coalesce(
+        (_t(name) == "STRING") & (F.try_variant_get(_v(name), "$", "string") == "NaN"), F.lit(False)
+    )
 
 
-def as_speed(v: Column) -> Column:
+def as_speed(name: str = "avg_speed") -> Column:
     """A JSON number as a double; the quoted text "NaN" gives NaN; anything else null."""
-    return F.when(is_number(v), F.try_variant_get(v, "$", "double")).when(
-        is_quoted_nan(v), F.lit(float("nan"))
+    return F.when(is_number(name), F.try_variant_get(_v(name), "$", "double")).when(
+        is_quoted_nan(name), F.lit(float("nan"))
     )
 
 
@@ -82,33 +95,47 @@ def as_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
-def speed_in_range(v: Column) -> Column:
+def speed_in_range(name: str = "avg_speed") -> Column:
     """An unquoted finite number whose half-up two-decimal rounding lies within +-999.99."""
-    return is_number(v) & F.try_variant_get(v, "$", "decimal(5,2)").isNotNull()
+    return is_number(name) & F.try_variant_get(_v(name), "$", "decimal(5,2)").isNotNull()
+
+
+def typed_fields() -> list[Column]:
+    """The five reading fields, typed; needs the columns of :func:`with_payload_fields`."""
+    return [
+        as_sensor_id("sensor_id").alias("sensor_id"),
+        as_string("junction_name").alias("junction_name"),
+        as_instant(as_string("timestamp")).alias("event_time"),
+        as_int("vehicle_count").alias("vehicle_count"),
+        as_speed("avg_speed").alias("avg_speed"),
+    ]
 
 
-def reject_reason(pl: Column, text: Column) -> Column:
+def reject_reason(text: Column) -> Column:
     """The first rule a record breaks, or null for a valid reading.
 
-    Order: unparseable, missing_field, bad_type, bad_timestamp, bad_speed, too_long.
+    Order: unparseable, missing_field, bad_type, bad_timestamp, bad_speed,
+    too_long.  Needs the columns of :func:`with_payload_fields` and the
+    typed fields of :func:`typed_fields` (sensor_id, junction_name, event_time).
     """
-    sid, jn, ts, vc, sp = (field(pl, f) for f in FIELDS)
-    missing = is_missing(sid) | is_missing(jn) | is_missing(ts) | is_missing(vc) | is_missing(sp)
+    missing = None
+    for f in FIELDS:
+        missing = is_missing(f) if missing is None else missing | is_missing(f)
     bad_type = (
-        as_sensor_id(sid).isNull()
-        | as_string(jn).isNull()
-        | as_string(ts).isNull()
-        | as_int(vc).isNull()
-        | ~(is_number(sp) | is_quoted_nan(sp))
+        F.col("sensor_id").isNull()
+        | F.col("junction_name").isNull()
+        | (_t("timestamp") != "STRING")
+        | F.col("vehicle_count").isNull()
+        | ~(is_number("avg_speed") | is_quoted_nan("avg_speed"))
     )
-    too_long = (F.char_length(as_sensor_id(sid)) > config.SENSOR_ID_MAX_CHARS) | (
-        F.char_length(as_string(jn)) > config.JUNCTION_NAME_MAX_CHARS
+    too_long = (F.char_length("sensor_id") > config.SENSOR_ID_MAX_CHARS) | (
+        F.char_length("junction_name") > config.JUNCTION_NAME_MAX_CHARS
     )
     return (
-        F.when(text.isNull() | (text == "") | ~is_object(pl), F.lit("unparseable"))
+        F.when(text.isNull() | (text == "") | ~F.col("payload_is_object"), F.lit("unparseable"))
         .when(missing, F.lit("missing_field"))
         .when(bad_type, F.lit("bad_type"))
-        .when(as_instant(as_string(ts)).isNull(), F.lit("bad_timestamp"))
-        .when(~speed_in_range(sp), F.lit("bad_speed"))
+        .when(F.col("event_time").isNull(), F.lit("bad_timestamp"))
+        .when(~speed_in_range("avg_speed"), F.lit("bad_speed"))
         .when(too_long, F.lit("too_long"))
     )

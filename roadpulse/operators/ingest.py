@@ -37,22 +37,10 @@ def decode_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def _typed_fields(pl: Column) -> list[Column]:
-    sid, jn, ts, vc, sp = (M.field(pl, f) for f in M.FIELDS)
-    return [
-        M.as_sensor_id(sid).alias("sensor_id"),
-        M.as_string(jn).alias("junction_name"),
-        M.as_instant(M.as_string(ts)).alias("event_time"),
-        M.as_int(vc).alias("vehicle_count"),
-        M.as_speed(sp).alias("avg_speed"),
-    ]
-
-
 def parse_messages(messages: DataFrame) -> DataFrame:
     """The five reading fields of every input row; unreadable parts become null."""
-    decoded = decode_records(messages)
-    pl = M.payload(F.col("msg_value"))
-    return decoded.select("topic", "topic_partition", "topic_offset", *_typed_fields(pl))
+    fields = M.with_payload_fields(decode_records(messages))
+    return fields.select("topic", "topic_partition", "topic_offset", *M.typed_fields())
 
 
 def classify(messages: DataFrame) -> DataFrame:
@@ -61,15 +49,17 @@ def classify(messages: DataFrame) -> DataFrame:
     Columns: record key, broker_time, msg_key, msg_value (text), the five
     reading fields and reason.
     """
-    decoded = decode_records(messages)
-    pl = M.payload(F.col("msg_value"))
-    return decoded.select(
+    fields = M.with_payload_fields(decode_records(messages))
+    typed = fields.select(
+        *RECORD_KEY, "broker_time", "msg_key", "msg_value", *M.PAYLOAD_COLUMNS, *M.typed_fields()
+    )
+    return typed.select(
         *RECORD_KEY,
         "broker_time",
         "msg_key",
         "msg_value",
-        *_typed_fields(pl),
-        M.reject_reason(pl, F.col("msg_value")).alias("reason"),
+        *READING_COLUMNS,
+        M.reject_reason(F.col("msg_value")).alias("reason"),
     )
 
 
@@ -78,16 +68,46 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_KEY)
 
 
+def record_summary(messages: DataFrame) -> DataFrame:
+    """One row per record: copies received, broker time, key, parsed fields and reason.
+
+    ``rejected_value`` holds the value text of rejected records only, so the
+    shuffle does not carry the payload of valid ones.  Filters on ``reason``
+    are applied to this aggregate's output, which keeps the JSON parse in a
+    single projection below it instead of being inlined into a pushed-down
+    predicate.
+    """
+    c = classify(messages)
+    rejected_value = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+    carried = ["broker_time", "msg_key", "reason", *READING_COLUMNS]
+    return c.groupBy(*RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("copies"),
+        *(F.first(x).alias(x) for x in carried),
+        F.first(rejected_value).alias("rejected_value"),
+    )
+
+
+def valid_records(messages: DataFrame) -> DataFrame:
+    """Valid readings once per record, with broker time and decoded key."""
+    return (
+        record_summary(messages)
+        .where(F.col("reason").isNull())
+        .select(*RECORD_KEY, "broker_time", "msg_key", *READING_COLUMNS)
+    )
+
+
 def conform_readings(messages: DataFrame) -> DataFrame:
     """Valid readings, once per record, speeds as parsed (unrounded doubles)."""
-    valid = classify(messages).where(F.col("reason").isNull())
-    return distinct_records(valid.select(*RECORD_KEY, *READING_COLUMNS))
+    return valid_records(messages).select(*RECORD_KEY, *READING_COLUMNS)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Invalid records, once each, with broker time, value text and the first failing rule."""
-    bad = classify(messages).where(F.col("reason").isNotNull())
-    return distinct_records(bad.select(*RECORD_KEY, "broker_time", "msg_value", "reason"))
+    return (
+        record_summary(messages)
+        .where(F.col("reason").isNotNull())
+        .select(*RECORD_KEY, "broker_time", F.col("rejected_value").alias("msg_value"), "reason")
+    )
 
 
 def with_stored_speed(readings: DataFrame) -> DataFrame:
@@ -140,7 +160,9 @@ __all__ = [
     "is_late",
     "parse_messages",
     "reading_id",
+    "record_summary",
     "rejected_messages",
+    "valid_records",
     "speed_hundredths",
     "with_audit",
     "with_stored_speed",
