@@ -272,3 +272,42 @@ def nightly_report_run(
 def expired_exports_for_run(spark: SparkSession, tables_dir: str, day: dt.date) -> DataFrame:
     """Exports of the listing that the run of ``day`` expires."""
     return exports.expired_exports(read_table(spark, tables_dir, "report_exports"), day, config.EXPORT_RETENTION_DAYS)
+
+
+# Defaults of the parametrised jobs, stated in SQL: the stored range, its newest day.
+DAILY_AVAILABILITY_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day FROM stored_readings),
+span AS (SELECT min(day) AS lo, max(day) AS hi FROM d),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+c AS (SELECT day, count(*) AS n FROM d GROUP BY ALL)
+SELECT days.day, coalesce(c.n, 0) AS readings, coalesce(c.n, 0) > 0 AS has_data
+FROM days LEFT JOIN c USING (day)
+"""
+
+READINGS_ON_DAY_SQL = """
+SELECT * FROM stored_readings
+WHERE CAST(timezone('UTC', event_time) AS DATE) =
+      (SELECT max(CAST(timezone('UTC', event_time) AS DATE)) FROM stored_readings)
+"""
+
+
+def store_report(report_rows_df: DataFrame, table: str, if_exists: str = "replace") -> None:
+    """Store report rows in the report table (partitioned by report_date), stamped with generated_at.
+
+    ``if_exists="replace"``: every stored row of a date the new rows cover is
+    replaced, other dates stay untouched.  ``if_exists="ignore"``: a row is
+    added only where its (report_date, sensor_id) is not stored yet.  Both
+    are idempotent: repeating the write leaves the business columns unchanged.
+    """
+    rows = report_rows_df.select(*report.REPORT_COLUMN_NAMES).withColumn("generated_at", F.current_timestamp())
+    if if_exists == "replace":
+        sinks.replace_partitions(rows, table, ["report_date"])
+    elif if_exists == "ignore":
+        sinks.append_new(rows, table, ["report_date", "sensor_id"], ["report_date"])
+    else:
+        raise ValueError("if_exists must be 'replace' or 'ignore'")
+
+
+def read_report_table(spark: SparkSession, table: str) -> DataFrame:
+    """The nine business columns of a report table."""
+    return spark.read.parquet(table).select(*report.REPORT_COLUMN_NAMES)

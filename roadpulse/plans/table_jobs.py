@@ -108,10 +108,17 @@ SELECT sensor_id, count(*) AS days_reported, count_if(intervention_needed) AS da
 FROM ({_CURRENT_REPORT_SQL}) GROUP BY ALL
 """
 
-CONGESTION_WINDOWS_BATCH_SQL = """
-WITH w AS (
+def congestion_windows_sql(minutes: int = 5, with_readings: bool = True) -> str:
+    """Windows over a ``stored_readings`` relation in SQL, from exact integer sums.
+
+    The caller prefixes it with ``WITH`` (or a CTE list ending in a comma).
+    """
+    us = minutes * 60_000_000
+    readings = "n AS readings," if with_readings else ""
+    return f"""
+w AS (
   SELECT sensor_id, junction_name,
-         to_timestamp((epoch_us(event_time) // 300000000) * 300) AS window_start,
+         to_timestamp((epoch_us(event_time) // {us}) * {us // 1_000_000}) AS window_start,
          count(*) AS n, CAST(sum(vehicle_count) AS BIGINT) AS v,
          CAST(sum(CAST(round(avg_speed * 100) AS BIGINT)) AS BIGINT) AS s
   FROM stored_readings GROUP BY ALL),
@@ -122,7 +129,7 @@ r AS (
     (200 * v + n) // (2 * n) AS vc_h,
     sign(s) * ((2 * abs(s) + n) // (2 * n)) AS sp_h
   FROM k)
-SELECT sensor_id, junction_name, window_start, window_start + INTERVAL 5 MINUTE AS window_end, n AS readings,
+SELECT sensor_id, junction_name, window_start, window_start + INTERVAL {minutes} MINUTE AS window_end, {readings}
        CAST(vc_h / 100 AS DECIMAL(8,2)) AS avg_vehicle_count,
        CAST(sp_h / 100 AS DECIMAL(5,2)) AS avg_speed,
        CAST(ci_h / 100 AS DECIMAL(5,2)) AS congestion_index,
@@ -132,6 +139,9 @@ FROM r
 """
 
 
+CONGESTION_WINDOWS_BATCH_SQL = "WITH " + congestion_windows_sql()
+
+
 def critical_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings slower than 10 km/h."""
     return readings.critical_readings(_t(spark, tables_dir, "stored_readings"))
@@ -259,3 +269,16 @@ WHERE regexp_full_match(file_name, 'traffic_report_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{
 def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings encoded as broker records keyed by sensor id."""
     return readings.encode_readings(_t(spark, tables_dir, "stored_readings"))
+
+
+ALERTS_ON_DAY_SQL = """
+SELECT * FROM stored_alerts
+WHERE CAST(timezone('UTC', alert_time) AS DATE) = CAST(timezone('UTC', now()) AS DATE)
+"""
+
+EXPIRE_OLD_EXPORTS_SQL = """
+SELECT file_name, CAST(substr(file_name, 16, 10) AS DATE) AS report_date FROM report_exports
+WHERE regexp_full_match(file_name, 'traffic_report_[0-9]{4}-[0-9]{2}-[0-9]{2}\\.csv')
+  AND try_cast(substr(file_name, 16, 10) AS DATE) IS NOT NULL
+  AND try_cast(substr(file_name, 16, 10) AS DATE) < CAST(timezone('UTC', now()) AS DATE) - INTERVAL 30 DAY
+"""
