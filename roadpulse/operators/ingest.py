@@ -25,6 +25,21 @@ RECORD_KEY = ["topic", "topic_partition", "topic_offset"]
 READING_COLUMNS = ["sensor_id", "junction_name", "event_time", "vehicle_count", "avg_speed"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input narrower than the cluster over all cores before CPU-heavy work.
+
+    A large table scans into far more splits than there are cores and is left
+    alone (no shuffle); a few large row groups would otherwise keep JSON
+    parsing on a handful of cores.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_records(messages: DataFrame) -> DataFrame:
     """Key and value as UTF-8 text; topic, partition, offset and broker time unchanged."""
     return messages.select(
@@ -39,7 +54,7 @@ def decode_records(messages: DataFrame) -> DataFrame:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """The five reading fields of every input row; unreadable parts become null."""
-    fields = M.with_payload_fields(decode_records(messages))
+    fields = M.with_payload_fields(decode_records(spread(messages)))
     return fields.select("topic", "topic_partition", "topic_offset", *M.typed_fields())
 
 
@@ -49,7 +64,7 @@ def classify(messages: DataFrame) -> DataFrame:
     Columns: record key, broker_time, msg_key, msg_value (text), the five
     reading fields and reason.
     """
-    fields = M.with_payload_fields(decode_records(messages))
+    fields = M.with_payload_fields(decode_records(spread(messages)))
     typed = fields.select(
         *RECORD_KEY, "broker_time", "msg_key", "msg_value", *M.PAYLOAD_COLUMNS, *M.typed_fields()
     )

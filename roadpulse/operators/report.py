@@ -31,13 +31,16 @@ DAY_SENSOR = ["report_date", "sensor_id"]
 HOUR_GROUP = ["report_date", "sensor_id", "junction_name", "hour"]
 
 
-def hourly_groups(readings: DataFrame) -> DataFrame:
+def hourly_groups(readings: DataFrame, alert_flag: Column | None = None) -> DataFrame:
     """Exact sums per (report_date, sensor_id, junction_name, hour), UTC.
 
     Columns: the group keys, ``n`` readings, ``vehicles`` and ``speed_h``
-    (speed sum in hundredths).  ``readings`` needs sensor_id,
+    (speed sum in hundredths), plus ``alerts`` when ``alert_flag`` marks the
+    readings that raised an alert.  ``readings`` needs sensor_id,
     junction_name, event_time, vehicle_count and a two-decimal avg_speed.
     """
+    extra = [] if alert_flag is None else [alert_flag.alias("is_alert")]
+    counts = [] if alert_flag is None else [F.count_if("is_alert").alias("alerts")]
     return (
         readings.select(
             utc_date("event_time").alias("report_date"),
@@ -46,12 +49,14 @@ def hourly_groups(readings: DataFrame) -> DataFrame:
             utc_hour("event_time").alias("hour"),
             F.col("vehicle_count").cast("long").alias("vehicle_count"),
             speed_hundredths(F.col("avg_speed")).alias("speed_h"),
+            *extra,
         )
         .groupBy(*HOUR_GROUP)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("vehicle_count").alias("vehicles"),
             F.sum("speed_h").alias("speed_h"),
+            *counts,
         )
     )
 
@@ -90,16 +95,18 @@ def ranked_hours(readings: DataFrame) -> DataFrame:
 
 
 def _peak_and_total(hourly: DataFrame) -> DataFrame:
-    """One row per sensor-day: its peak hourly group and the day's vehicle total."""
+    """One row per sensor-day: its peak hourly group and the day's vehicle (and alert) total."""
     order = F.struct(
         (-exact_mean_key(F.col("vehicles"), F.col("n"))).alias("neg_mean"),
         F.col("hour"),
         F.col("junction_name"),
     )
     peak = F.min_by(F.struct("hour", "junction_name", "n", "vehicles", "speed_h"), order)
+    alerts = [F.sum("alerts").alias("alerts")] if "alerts" in hourly.columns else []
     return hourly.groupBy(*DAY_SENSOR).agg(
         peak.alias("peak"),
         F.sum("vehicles").alias("total_vehicles_day"),
+        *alerts,
     )
 
 
@@ -156,7 +163,23 @@ def daily_report(
     """
     peaks = _peak_and_total(hourly_groups(readings))
     counts = daily_alert_counts(alerts).withColumnRenamed("alert_date", "report_date")
-    joined = peaks.join(counts, DAY_SENSOR, "left")
+    return _report_columns(peaks.join(counts, DAY_SENSOR, "left"), intervention_alerts)
+
+
+def daily_report_with_alert_flag(
+    readings: DataFrame,
+    alert_flag: Column,
+    intervention_alerts: int = config.INTERVENTION_ALERTS,
+) -> DataFrame:
+    """The nightly report when alerts are a subset of the readings, marked by ``alert_flag``.
+
+    One pass: the alert count is summed with the hourly groups, so there is
+    no second scan and no join.
+    """
+    return _report_columns(_peak_and_total(hourly_groups(readings, alert_flag)), intervention_alerts)
+
+
+def _report_columns(joined: DataFrame, intervention_alerts: int) -> DataFrame:
     alert_count = F.coalesce(F.col("alerts"), F.lit(0)).cast("int")
     return joined.select(
         *DAY_SENSOR,

@@ -216,11 +216,9 @@ def approx_active_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def end_to_end_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nightly report computed straight from the broker records."""
     valid = ingest.conform_readings(_messages(spark, tables_dir))
-    readings = ingest.with_stored_speed(valid)
-    alerts = valid.where(ingest.is_critical(F.col("avg_speed"))).select(
-        "sensor_id", F.col("event_time").alias("alert_time")
-    )
-    return report.daily_report(readings, alerts)
+    # Alerts test the parsed speed before it is rounded for storage (9.995 alerts, stores 10.00).
+    readings = valid.withColumn("is_alert", ingest.is_critical(F.col("avg_speed")))
+    return report.daily_report_with_alert_flag(ingest.with_stored_speed(readings), F.col("is_alert"))
 
 
 def load_readings(
