@@ -16,7 +16,7 @@ DATED_EXPORT = r"^traffic_report_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
 def export_date(file_name) -> F.Column:
     """The date in a dated export's name; null for other names and impossible dates."""
     text = F.regexp_extract(file_name, DATED_EXPORT, 1)
-    return F.when(file_name.rlike(DATED_EXPORT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(file_name.rlike(DATED_EXPORT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def expired_exports(

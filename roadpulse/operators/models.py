@@ -5,9 +5,9 @@
   group; clustered with k-means (Lloyd iterations until the centres stop
   moving).
 * Congestion forecast: a linear model of the next hour's mean congestion
-  index from the current hour, the same hour a day earlier, the hour of day
-  and the hour's traffic volume, trained on every sensor-hour with a known
-  next hour.
+  index from the current hour, the same hour a day earlier, the sensor's
+  running mean overall and at that hour of day, the hour of day and the
+  hour's traffic volume, trained on every sensor-hour with a known next hour.
 
 Features are built with grouped aggregates and per-sensor ranking windows
 over hourly rows (24 per sensor-day), so no group grows with the raw data.
@@ -72,8 +72,16 @@ def hourly_index(latest_windows: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def forecast_features(hourly: DataFrame) -> DataFrame:
-    """Current index, the index 24 hours earlier, hour of day, volume and the next hour's index (label)."""
+    """Per sensor-hour: current index, the index 24 hours earlier, running means, hour, volume; label = next hour.
+
+    The running means (the sensor's, and the sensor's at this hour of day)
+    use only hours up to the current one, so no feature looks ahead.
+    """
     w = Window.partitionBy("sensor_id").orderBy("hour_start")
+    to_date = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slot = Window.partitionBy("sensor_id", utc_hour("hour_start")).orderBy("hour_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     micros = F.unix_micros("hour_start")
     prev_day = F.lag("congestion_index", 24).over(w)
     prev_day_time = F.lag(micros, 24).over(w)
@@ -86,11 +94,13 @@ def forecast_features(hourly: DataFrame) -> DataFrame:
         "vehicles",
         utc_hour("hour_start").cast("double").alias("hour_of_day"),
         F.when(micros - prev_day_time == 24 * MICROS_PER_HOUR, prev_day).alias("index_day_before"),
+        F.avg("congestion_index").over(to_date).alias("sensor_mean"),
+        F.avg("congestion_index").over(slot).alias("slot_mean"),
         F.when(nxt_time - micros == MICROS_PER_HOUR, nxt).alias("label"),
     ).withColumn("index_day_before", F.coalesce("index_day_before", "congestion_index"))
 
 
-FEATURES = ["congestion_index", "index_day_before", "hour_of_day", "vehicles"]
+FEATURES = ["congestion_index", "index_day_before", "sensor_mean", "slot_mean", "hour_of_day", "vehicles"]
 
 
 def fit_forecast(features: DataFrame):
