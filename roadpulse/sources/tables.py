@@ -59,3 +59,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table from ``tables_dir/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Temporary views under the table names, for ad-hoc ``spark.sql`` over the stored tables."""
+    names = []
+    for name in SCHEMAS:
+        if os.path.exists(table_path(tables_dir, name)) or "://" in tables_dir:
+            read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+            names.append(name)
+    return names

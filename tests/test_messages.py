@@ -139,3 +139,31 @@ def test_load_is_idempotent(spark, folder):
     message_jobs.load_readings(m, target, target + "_q")
     assert spark.read.parquet(target).count() == first
     assert spark.read.parquet(target + "_q").count() == ingest.rejected_messages(m).count()
+
+
+def test_stored_table_contract(spark):
+    from decimal import Decimal
+
+    from roadpulse.operators.contracts import CONTRACTS, conform
+
+    rows = [
+        ("S1", "Gate", dt.datetime(2026, 3, 1), 3, 5.0),
+        (None, "Gate", dt.datetime(2026, 3, 1), 3, 5.0),
+        ("S" * 21, "Gate", dt.datetime(2026, 3, 1), 3, 5.0),
+        ("S1", "Gate", dt.datetime(2026, 3, 1), 3, 1000.0),
+        ("S1", "Gate", dt.datetime(2026, 3, 1), 3, float("nan")),
+        ("S1", "Gate", dt.datetime(2026, 3, 1), 3, 9.995),
+    ]
+    df = spark.createDataFrame(rows, "sensor_id string, junction_name string, event_time timestamp, vehicle_count int, avg_speed double")
+    valid, rejected = conform(df, CONTRACTS["stored_readings"])
+    assert sorted(r.avg_speed for r in valid.collect()) == [5.0, 9.995]
+    assert sorted(r.violation for r in rejected.collect()) == ["length:sensor_id", "null:sensor_id", "range:avg_speed", "range:avg_speed"]
+    assert Decimal("10.00") == valid.where("avg_speed > 9").select(valid.avg_speed.cast("decimal(5,2)")).first()[0]
+
+
+def test_views_for_sql(spark, sf001):
+    from roadpulse.sources.tables import register_views
+
+    names = register_views(spark, sf001)
+    assert "stored_readings" in names
+    assert spark.sql("SELECT count(*) FROM stored_readings").first()[0] > 0
