@@ -37,9 +37,8 @@ def with_payload_fields(df: DataFrame, text_col: str = "msg_value") -> DataFrame
     parsed = df.withColumn("_payload", F.try_parse_json(F.col(text_col)))
     with_values = parsed.select(
         "*",
-        F.coalesce(F.schema_of_variant(F.col("_payload")).startswith("OBJECT"), F.lit(False)).alias(
-            "payload_is_object"
-        ),
+        # Valid JSON whose first non-blank character opens an object.
+        (F.col("_payload").isNotNull() & F.col(text_col).rlike(r"^\s*\{")).alias("payload_is_object"),
         *(F.variant_get(F.col("_payload"), f"$.{f}", "variant").alias(f"v_{f}") for f in FIELDS),
     ).drop("_payload")
     return with_values.select("*", *(F.schema_of_variant(F.col(f"v_{f}")).alias(f"t_{f}") for f in FIELDS))

@@ -76,3 +76,23 @@ def on_utc_days(ts: Column | str, first: dt.date | str, last: dt.date | str | No
     hi = day_start(last) + dt.timedelta(days=1)
     c = _col(ts)
     return (c >= F.lit(lo)) & (c < F.lit(hi))
+
+
+def wall_clock(ts: Column | str, zone: str = "UTC") -> Column:
+    """The instant shifted so that its UTC fields read as wall-clock time in ``zone``.
+
+    ``utc_date``/``utc_hour`` of the result are the local date and hour; for
+    ``UTC`` the instant is returned unchanged.
+    """
+    c = _col(ts)
+    return c if zone in ("UTC", "Z", "+00:00") else F.from_utc_timestamp(c, zone)
+
+
+def local_date(ts: Column | str, zone: str = "UTC") -> Column:
+    """Calendar date of an instant in ``zone`` (UTC by default)."""
+    return utc_date(wall_clock(ts, zone))
+
+
+def local_hour(ts: Column | str, zone: str = "UTC") -> Column:
+    """Hour of the day, 0-23, of an instant in ``zone`` (UTC by default)."""
+    return utc_hour(wall_clock(ts, zone))

@@ -25,28 +25,29 @@ from roadpulse import config
 from roadpulse.functions import hour_label, recommendation, yes_no
 from roadpulse.functions.rounding import hundredths_to_decimal, ratio_half_even
 from roadpulse.functions.scoring import speed_hundredths
-from roadpulse.functions.time import on_utc_days, utc_date, utc_hour
+from roadpulse.functions.time import local_date, local_hour, on_utc_days, utc_date
 
 DAY_SENSOR = ["report_date", "sensor_id"]
 HOUR_GROUP = ["report_date", "sensor_id", "junction_name", "hour"]
 
 
-def hourly_groups(readings: DataFrame, alert_flag: Column | None = None) -> DataFrame:
+def hourly_groups(readings: DataFrame, alert_flag: Column | None = None, zone: str = "UTC") -> DataFrame:
     """Exact sums per (report_date, sensor_id, junction_name, hour), UTC.
 
     Columns: the group keys, ``n`` readings, ``vehicles`` and ``speed_h``
     (speed sum in hundredths), plus ``alerts`` when ``alert_flag`` marks the
     readings that raised an alert.  ``readings`` needs sensor_id,
     junction_name, event_time, vehicle_count and a two-decimal avg_speed.
+    Days and hours are those of ``zone`` (UTC by default).
     """
     extra = [] if alert_flag is None else [alert_flag.alias("is_alert")]
     counts = [] if alert_flag is None else [F.count_if("is_alert").alias("alerts")]
     return (
         readings.select(
-            utc_date("event_time").alias("report_date"),
+            local_date("event_time", zone).alias("report_date"),
             "sensor_id",
             "junction_name",
-            utc_hour("event_time").alias("hour"),
+            local_hour("event_time", zone).alias("hour"),
             F.col("vehicle_count").cast("long").alias("vehicle_count"),
             speed_hundredths(F.col("avg_speed")).alias("speed_h"),
             *extra,
@@ -142,10 +143,10 @@ def daily_vehicle_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def daily_alert_counts(alerts: DataFrame) -> DataFrame:
-    """Alert rows per sensor and UTC day of alert_time, replays included."""
+def daily_alert_counts(alerts: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Alert rows per sensor and day of alert_time (UTC by default), replays included."""
     return (
-        alerts.select(utc_date("alert_time").alias("alert_date"), "sensor_id")
+        alerts.select(local_date("alert_time", zone).alias("alert_date"), "sensor_id")
         .groupBy("alert_date", "sensor_id")
         .agg(F.count(F.lit(1)).alias("alerts"))
     )
@@ -155,14 +156,16 @@ def daily_report(
     readings: DataFrame,
     alerts: DataFrame,
     intervention_alerts: int = config.INTERVENTION_ALERTS,
+    zone: str = "UTC",
 ) -> DataFrame:
     """The nightly report for every day present in ``readings``.
 
     One row per (report_date, sensor_id) with readings; sensors with alerts
     but no readings get no row.  ``alerts`` needs sensor_id and alert_time.
+    Report days and peak hours are those of ``zone`` (UTC by default).
     """
-    peaks = _peak_and_total(hourly_groups(readings))
-    counts = daily_alert_counts(alerts).withColumnRenamed("alert_date", "report_date")
+    peaks = _peak_and_total(hourly_groups(readings, zone=zone))
+    counts = daily_alert_counts(alerts, zone).withColumnRenamed("alert_date", "report_date")
     return _report_columns(peaks.join(counts, DAY_SENSOR, "left"), intervention_alerts)
 
 

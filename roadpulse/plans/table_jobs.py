@@ -207,7 +207,10 @@ def latest_window_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def level_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest windows per sensor-day counted by congestion level."""
-    return windows.level_distribution(windows.latest_revisions(_t(spark, tables_dir, "window_changelog")))
+    changelog = _t(spark, tables_dir, "window_changelog").select(
+        *windows.WINDOW_KEY, "processed_at", "id", "congestion_level"
+    )
+    return windows.level_distribution(windows.latest_revisions(changelog))
 
 
 def congestion_windows_rows(spark: SparkSession, tables_dir: str, minutes: int = 5) -> DataFrame:

@@ -105,3 +105,14 @@ def test_nightly_run_is_idempotent(spark, sf001):
         ).where(f"report_date = date'{day}'").collect())
     )
     assert first == expected
+
+
+def test_report_zone_parameter(spark):
+    # 23:30 UTC on the 9th is 05:00 on the 10th in Kolkata (+05:30)
+    rows = [("Z", "Gate", dt.datetime(2026, 3, 9, 23, 30, tzinfo=UTC), 10, Decimal("30.00"))]
+    df = spark.createDataFrame(rows, READINGS)
+    none = spark.createDataFrame([], ALERTS)
+    utc = report.daily_report(df, none).first()
+    local = report.daily_report(df, none, zone="Asia/Kolkata").first()
+    assert (utc.report_date.isoformat(), utc.peak_hour) == ("2026-03-09", 23)
+    assert (local.report_date.isoformat(), local.peak_hour) == ("2026-03-10", 5)
