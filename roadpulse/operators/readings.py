@@ -138,3 +138,53 @@ def encode_readings(readings: DataFrame) -> DataFrame:
         F.col("sensor_id").cast("binary").alias("msg_key"),
         value.cast("binary").alias("msg_value"),
     )
+
+
+def reading_gaps(readings: DataFrame, min_gap_minutes: int = 30) -> DataFrame:
+    """Per sensor, silences longer than ``min_gap_minutes`` between consecutive readings.
+
+    A silence longer than G cannot fit inside one G-minute bucket, so every
+    such gap runs from the last reading of one non-empty bucket to the first
+    reading of the next.  The job therefore needs only each (sensor, bucket)
+    minimum and maximum -- an algebraic aggregate that pre-aggregates before
+    the shuffle -- and then orders at most one row per bucket per sensor, so a
+    sensor sending a third of all readings costs no more than any other.
+    """
+    bucket_us = min_gap_minutes * 60 * 1_000_000
+    micros = F.unix_micros("event_time")
+    buckets = (
+        readings.select("sensor_id", (micros - F.pmod(micros, F.lit(bucket_us))).alias("bucket"), micros.alias("t"))
+        .groupBy("sensor_id", "bucket")
+        .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+    )
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("sensor_id").orderBy("bucket")
+    nxt = F.lead("first_t").over(w)
+    gaps = buckets.select("sensor_id", F.col("last_t").alias("gap_start_us"), nxt.alias("gap_end_us"))
+    return gaps.where(F.col("gap_end_us") - F.col("gap_start_us") > F.lit(bucket_us)).select(
+        "sensor_id",
+        F.timestamp_micros("gap_start_us").alias("gap_start"),
+        F.timestamp_micros("gap_end_us").alias("gap_end"),
+        ((F.col("gap_end_us") - F.col("gap_start_us")) / 60_000_000).alias("gap_minutes"),
+    )
+
+
+def junction_hotspots(latest_windows: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` (junction name, UTC hour of day) pairs with the highest mean latest-window index.
+
+    Ties go to the junction name, then the hour.  critical_share is the
+    fraction of those windows at the CRITICAL level.
+    """
+    from roadpulse.functions.time import utc_hour
+
+    per = (
+        latest_windows.select("junction_name", utc_hour("window_start").alias("hour"), "congestion_index", "congestion_level")
+        .groupBy("junction_name", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("windows"),
+            F.avg(F.col("congestion_index").cast("double")).alias("mean_index"),
+            (F.count_if(F.col("congestion_level") == "CRITICAL") / F.count(F.lit(1))).alias("critical_share"),
+        )
+    )
+    return per.orderBy(F.col("mean_index").desc(), "junction_name", "hour").limit(n)

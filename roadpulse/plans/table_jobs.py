@@ -285,3 +285,33 @@ WHERE regexp_full_match(file_name, 'traffic_report_[0-9]{4}-[0-9]{2}-[0-9]{2}\\.
   AND try_cast(substr(file_name, 16, 10) AS DATE) IS NOT NULL
   AND try_cast(substr(file_name, 16, 10) AS DATE) < CAST(timezone('UTC', now()) AS DATE) - INTERVAL 30 DAY
 """
+
+
+READING_GAPS_SQL = """
+WITH o AS (
+  SELECT sensor_id, event_time AS gap_start,
+         lead(event_time) OVER (PARTITION BY sensor_id ORDER BY event_time) AS gap_end
+  FROM stored_readings)
+SELECT sensor_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS gap_minutes
+FROM o WHERE epoch_us(gap_end) - epoch_us(gap_start) > 1800000000
+"""
+
+JUNCTION_HOTSPOTS_SQL = """
+WITH l AS (""" + _LATEST_REVISION_SQL + """)
+SELECT junction_name, CAST(hour(timezone('UTC', window_start)) AS INTEGER) AS hour, count(*) AS windows,
+       avg(CAST(congestion_index AS DOUBLE)) AS mean_index, count_if(congestion_level = 'CRITICAL') / count(*) AS critical_share
+FROM l GROUP BY ALL ORDER BY mean_index DESC, junction_name, hour LIMIT 20
+"""
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str, min_gap_minutes: int = 30) -> DataFrame:
+    """Sensor silences longer than 30 minutes between consecutive stored readings."""
+    return readings.reading_gaps(_t(spark, tables_dir, "stored_readings"), min_gap_minutes)
+
+
+def junction_hotspots(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The junction-hours with the highest mean congestion over the latest window revisions."""
+    changelog = _t(spark, tables_dir, "window_changelog").select(
+        *windows.WINDOW_KEY, "processed_at", "id", "congestion_index", "congestion_level"
+    )
+    return readings.junction_hotspots(windows.latest_revisions(changelog), n)
