@@ -42,3 +42,20 @@ EXPORT_SUFFIX = ".csv"
 # Storage limits of the readings tables.
 SENSOR_ID_MAX_CHARS = 20
 JUNCTION_NAME_MAX_CHARS = 50
+
+
+# Session settings the jobs are designed for.  Shuffle partitions should be
+# sized to the largest shuffle (about 128-256 MB each); adaptive execution
+# then coalesces small ones, splits skewed ones and picks join strategies
+# from measured sizes.  Streaming state lives in RocksDB so windows and
+# de-duplication state of many sensors stay off the JVM heap.
+SPARK_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}

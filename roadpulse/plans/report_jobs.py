@@ -244,6 +244,7 @@ def nightly_report_run(
     day: dt.date | None = None,
     report_table: str | None = None,
     export_folder: str | None = None,
+    expiry_list: str | None = None,
 ) -> DataFrame:
     """The nightly job for one UTC day.
 
@@ -251,10 +252,11 @@ def nightly_report_run(
     2. report: peaks, totals and alert counts of that day;
     3. store: replace the day's rows in the report table;
     4. export: replace the day's CSV file;
-    5. expire: list exports past retention, counted from the report day.
+    5. expire: write the list of exports past retention (counted from the
+       report day) to ``expiry_list``, replacing that day's list, for the
+       storage tooling that deletes them.
 
-    Returns the day's stored report rows, read back.  The expired exports of
-    step 5 are available from :func:`expired_exports_for_run`.
+    Returns the day's stored report rows, read back.
     """
     day = day or latest_reading_day(spark, tables_dir)
     readings = _readings(spark, tables_dir).where(on_utc_days("event_time", day))
@@ -266,6 +268,9 @@ def nightly_report_run(
     sinks.replace_partitions(rows, report_table, ["report_date"])
     stored = spark.read.parquet(report_table).where(F.col("report_date") == F.lit(day))
     sinks.write_csv_by_date(report.format_report(stored), export_folder, "report_date", "sensor_id")
+    expiry_list = expiry_list or run_folder(spark, "expired_exports")
+    expired = expired_exports_for_run(spark, tables_dir, day).withColumn("as_of", F.lit(day))
+    sinks.replace_partitions(expired, expiry_list, ["as_of"])
     return stored.select(*report.REPORT_COLUMN_NAMES)
 
 

@@ -116,3 +116,23 @@ def test_report_zone_parameter(spark):
     local = report.daily_report(df, none, zone="Asia/Kolkata").first()
     assert (utc.report_date.isoformat(), utc.peak_hour) == ("2026-03-09", 23)
     assert (local.report_date.isoformat(), local.peak_hour) == ("2026-03-10", 5)
+
+
+def test_store_replace_and_skip_are_idempotent(spark, sf001):
+    from roadpulse.plans import report_jobs
+    from roadpulse.sources.tables import read_table
+    from roadpulse.sources.workspace import run_folder
+
+    new = report_jobs.report_rows(spark, sf001)
+    history = read_table(spark, sf001, "report_history").select(*report.REPORT_COLUMN_NAMES, "generated_at")
+    for mode in ("replace", "ignore"):
+        table = run_folder(spark, f"store_{mode}")
+        history.write.partitionBy("report_date").parquet(table)
+        report_jobs.store_report(new, table, mode)
+        once = sorted(map(tuple, report_jobs.read_report_table(spark, table).collect()))
+        report_jobs.store_report(new, table, mode)
+        twice = sorted(map(tuple, report_jobs.read_report_table(spark, table).collect()))
+        assert once == twice
+        stored_days = {r[0] for r in once}
+        new_days = {r.report_date for r in new.select("report_date").distinct().collect()}
+        assert new_days <= stored_days
