@@ -30,14 +30,17 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large table scans into far more splits than there are cores and is left
     alone (no shuffle); a few large row groups would otherwise keep JSON
-    parsing on a handful of cores.
+    parsing on a handful of cores.  The spread hash-partitions on the record
+    key -- no sort, unlike a round-robin spread -- which is also the
+    distribution the record de-duplication needs, so that later shuffle is
+    not repeated.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(*RECORD_KEY)
 
 
 def decode_records(messages: DataFrame) -> DataFrame:
