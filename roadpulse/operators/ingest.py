@@ -37,10 +37,13 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the input as it is.
         return df
-    return df.repartition(*RECORD_KEY)
+    return df.repartition(*RECORD_KEY) if narrow else df
 
 
 def decode_records(messages: DataFrame) -> DataFrame:

@@ -16,15 +16,20 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    sc = spark.sparkContext
+    """The session's shared checkpoint folder; a temporary one only when none is set."""
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: no local SparkContext; the setting must name the folder.
+        if not conf_dir:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return conf_dir
     root = sc.getCheckpointDir()
     if root:
         return root
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if conf_dir:
-        sc.setCheckpointDir(conf_dir)
-    else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="roadpulse-"))
+    conf_dir = conf_dir or sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(conf_dir or tempfile.mkdtemp(prefix="roadpulse-"))
     return sc.getCheckpointDir()
 
 

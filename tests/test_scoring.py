@@ -86,3 +86,46 @@ def test_alert_message_and_hour_label(spark):
     assert got[0].m == "CRITICAL CONGESTION at North Gate: speed=5.0 km/h, vehicles=150"
     assert got[1].m == "CRITICAL CONGESTION at Île: speed=9.08 km/h, vehicles=3"
     assert [r.l for r in got] == ["08:00 - 09:00", "23:00 - 24:00"]
+
+
+def test_ratio_rounding_matches_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP
+
+    rnd = random.Random(11)
+    pairs = [(rnd.randint(-10**9, 10**9), rnd.randint(1, 10**4)) for _ in range(400)]
+    pairs += [(k * d + d // 2, d) for k, d in [(3, 2), (4, 2), (-3, 2), (7, 10), (-8, 10)]]  # exact halves
+    df = spark.createDataFrame(pairs, "num long, den long")
+    got = df.select("num", "den", ratio_half_even(F.col("num"), F.col("den")).alias("e"),
+                    ratio_half_up(F.col("num"), F.col("den")).alias("u")).collect()
+    for r in got:
+        q = Decimal(r.num) / Decimal(r.den)
+        assert r.e == int(q.quantize(Decimal(1), rounding=ROUND_HALF_EVEN)), (r.num, r.den)
+        assert r.u == int(q.quantize(Decimal(1), rounding=ROUND_HALF_UP)), (r.num, r.den)
+
+
+def test_window_index_matches_decimal_arithmetic(spark):
+    import random
+    from fractions import Fraction
+
+    def half_up_hundredths(x: Fraction) -> Decimal:
+        sign = -1 if x < 0 else 1
+        q = (abs(x) * 200 + 1) // 2  # floor(|x| * 100 + 1/2)
+        return Decimal(sign * int(q)) / 100
+
+    rnd = random.Random(5)
+    rows = []
+    for _ in range(300):
+        n = rnd.randint(1, 40)
+        speeds = [rnd.randint(-2000, 9000) for _ in range(n)]  # hundredths
+        counts = [rnd.randint(0, 260) for _ in range(n)]
+        rows.append((n, sum(counts), sum(speeds)))
+    df = spark.createDataFrame(rows, "n long, v long, s long")
+    sc = window_scores(F.col("n"), F.col("v"), F.col("s"))
+    got = df.select("n", "v", "s", sc["congestion_index"].alias("i"), sc["avg_speed"].alias("a")).collect()
+    for r in got:
+        mean_speed = Fraction(r.s, 100 * r.n)
+        mean_count = Fraction(r.v, r.n)
+        exact = max(Fraction(0), 70 - mean_speed) + min(Fraction(30), Fraction(15, 100) * mean_count)
+        assert r.i == half_up_hundredths(exact), (r.n, r.v, r.s)
+        assert r.a == half_up_hundredths(mean_speed)
