@@ -228,14 +228,31 @@ def load_readings(
 
     The readings table is partitioned by UTC event date; rejects go to the
     quarantine table, partitioned by UTC broker date, with their reason.
+    Records are parsed once: both outputs come from one persisted summary
+    (memory and disk, rebuilt from the source if an executor is lost).
     """
-    valid = ingest.with_stored_speed(ingest.conform_readings(messages)).withColumn(
-        "event_date", utc_date("event_time")
-    )
-    sinks.append_new(valid, readings_table, ["event_date", *ingest.RECORD_KEY], ["event_date"])
-    if quarantine_table:
-        rejects = ingest.rejected_messages(messages).withColumn("broker_date", utc_date("broker_time"))
-        sinks.append_new(rejects, quarantine_table, ["broker_date", *ingest.RECORD_KEY], ["broker_date"])
+    from pyspark import StorageLevel
+
+    summary = ingest.record_summary(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = summary.where(F.col("reason").isNull()).select(
+            *ingest.RECORD_KEY,
+            *ingest.READING_COLUMNS[:-1],
+            F.col("avg_speed").try_cast("decimal(5,2)").alias("avg_speed"),
+            utc_date("event_time").alias("event_date"),
+        )
+        sinks.append_new(valid, readings_table, ["event_date", *ingest.RECORD_KEY], ["event_date"])
+        if quarantine_table:
+            rejects = summary.where(F.col("reason").isNotNull()).select(
+                *ingest.RECORD_KEY,
+                "broker_time",
+                F.col("rejected_value").alias("msg_value"),
+                "reason",
+                utc_date("broker_time").alias("broker_date"),
+            )
+            sinks.append_new(rejects, quarantine_table, ["broker_date", *ingest.RECORD_KEY], ["broker_date"])
+    finally:
+        summary.unpersist()
 
 
 def load_readings_batch(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
