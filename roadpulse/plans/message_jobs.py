@@ -241,7 +241,7 @@ def load_readings(
             F.col("avg_speed").try_cast("decimal(5,2)").alias("avg_speed"),
             utc_date("event_time").alias("event_date"),
         )
-        sinks.append_new(valid, readings_table, ["event_date", *ingest.RECORD_KEY], ["event_date"])
+        sinks.append_new(valid, readings_table, ["event_date", *ingest.RECORD_KEY], ["event_date"], unique=True)
         if quarantine_table:
             rejects = summary.where(F.col("reason").isNotNull()).select(
                 *ingest.RECORD_KEY,
@@ -250,7 +250,7 @@ def load_readings(
                 "reason",
                 utc_date("broker_time").alias("broker_date"),
             )
-            sinks.append_new(rejects, quarantine_table, ["broker_date", *ingest.RECORD_KEY], ["broker_date"])
+            sinks.append_new(rejects, quarantine_table, ["broker_date", *ingest.RECORD_KEY], ["broker_date"], unique=True)
     finally:
         summary.unpersist()
 

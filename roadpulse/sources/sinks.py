@@ -26,9 +26,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write ``df`` so that every partition it touches is replaced and no other is changed."""
+    """Write ``df`` so that every partition it touches is replaced and no other is changed.
+
+    Rows are sorted by the partition columns inside each task rather than
+    shuffled to one task per partition value: a day of readings stays spread
+    over the whole cluster, and each task writes one file per value it holds.
+    """
     (
-        df.repartition(*partition_cols)
+        df.sortWithinPartitions(*partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -41,14 +46,16 @@ def append_new(
     path: str,
     key: Sequence[str],
     partition_cols: Sequence[str],
+    unique: bool = False,
 ) -> None:
     """Append the rows of ``df`` whose ``key`` is not stored yet.
 
     ``partition_cols`` must be part of ``key``; the stored side is read only
     for the partition values present in ``df`` (a bounded list of days).
+    ``unique=True`` states that ``df`` already holds one row per key.
     """
     spark = df.sparkSession
-    new = df.dropDuplicates(list(key))
+    new = df if unique else df.dropDuplicates(list(key))
     if table_exists(spark, path):
         values = [tuple(r) for r in new.select(*partition_cols).distinct().collect()]
         stored = spark.read.parquet(path).select(*key)
@@ -62,7 +69,7 @@ def append_new(
                 cond = term if cond is None else cond | term
             stored = stored.where(cond)
         new = new.join(stored, list(key), "left_anti")
-    new.repartition(*partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+    new.sortWithinPartitions(*partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def write_csv_by_date(df: DataFrame, folder: str, date_col: str, order_col: str) -> None:
