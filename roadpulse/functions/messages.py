@@ -62,9 +62,17 @@ def as_string(name: str) -> Column:
     return F.when(_t(name) == "STRING", F.try_variant_get(_v(name), "$", "string"))
 
 
-def as_sensor_id(name: str = "sensor_id") -> Column:
-    """A JSON string, or a JSON integer as its decimal text, else null."""
-    return F.when(_t(name).isin("STRING", "BIGINT"), F.try_variant_get(_v(name), "$", "string"))
+def as_sensor_id(name: str = "sensor_id", text_col: str = "msg_value") -> Column:
+    """A JSON string, or a JSON integer as its decimal text, else null.
+
+    Integers wider than 64 bits come back from the variant as DECIMAL(p,0),
+    as does a number written ``7.0``; for that rare type the field's raw JSON
+    text decides whether it was written as an integer.
+    """
+    t = _t(name)
+    raw = F.get_json_object(F.col(text_col), f"$.{name}")
+    wide_integer = t.startswith("DECIMAL(") & t.endswith(",0)") & raw.rlike(r"^-?[0-9]+$")
+    return F.when(t.isin("STRING", "BIGINT"), F.try_variant_get(_v(name), "$", "string")).when(wide_integer, raw)
 
 
 def as_int(name: str = "vehicle_count") -> Column:

@@ -38,7 +38,9 @@ f AS (
   FROM j),
 t AS (
   SELECT *,
-    CASE WHEN t_sid IN ('VARCHAR', 'UBIGINT', 'BIGINT') THEN s_sid END AS sensor_id,
+    CASE WHEN t_sid IN ('VARCHAR', 'UBIGINT', 'BIGINT') THEN s_sid
+         WHEN t_sid IN ('HUGEINT', 'UHUGEINT', 'DOUBLE') AND regexp_full_match(json_extract(js, '$.sensor_id')::VARCHAR, '-?[0-9]+')
+         THEN json_extract(js, '$.sensor_id')::VARCHAR END AS sensor_id,
     CASE WHEN t_jn = 'VARCHAR' THEN s_jn END AS junction_name,
     CASE WHEN t_ts = 'VARCHAR' AND regexp_full_match(s_ts,
               '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')

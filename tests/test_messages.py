@@ -33,6 +33,9 @@ def change(**kw):
 CASES = [
     (change(firmware="v1"), None),
     (change(sensor_id=61768), None),
+    (change(sensor_id=12345678901234567890), None),
+    (change(sensor_id=123456789012345678901234), "too_long"),
+    (change(sensor_id=7.0), "bad_type"),
     (change(timestamp="2026-04-30T00:30:00+05:30"), None),
     (change(timestamp="2026-03-10T08:10:00Z"), None),
     (change(avg_speed=9.995), None),
