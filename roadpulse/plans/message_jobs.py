@@ -264,9 +264,6 @@ def load_readings_batch(spark: SparkSession, tables_dir: str, target: str | None
     return spark.read.parquet(target).select(*ingest.RECORD_KEY, *ingest.READING_COLUMNS)
 
 
-END_TO_END_DAILY_REPORT_SQL = None  # built below from the report SQL
-
-
 def _e2e_sql() -> str:
     from roadpulse.plans.report_jobs import REPORT_BACKFILL_SQL
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse import config
 from roadpulse.operators.ingest import RECORD_KEY, READING_COLUMNS
 from roadpulse.sources import sinks
-from roadpulse.streaming.live import BATCH_COLUMN, _batch_label, _start, classified, stream_tag
+from roadpulse.streaming.live import BATCH_COLUMN, batch_label, _start, classified, stream_tag
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -73,14 +73,14 @@ class LateReadingsSink:
                 F.col("window.end").alias("window_end"),
                 F.lit(watermark).alias("watermark"),
                 F.lit(batch_id).cast("long").alias("batch_id"),
-                _batch_label(self.tag, batch_id).alias(BATCH_COLUMN),
+                batch_label(self.tag, batch_id).alias(BATCH_COLUMN),
             )
             sinks.replace_partitions(rows, self.table, [BATCH_COLUMN])
             top = batch.agg(F.max("event_time").alias("max_event_time"))
             log = top.select(
                 F.lit(batch_id).cast("long").alias("batch_id"),
                 "max_event_time",
-                _batch_label(self.tag, batch_id).alias(BATCH_COLUMN),
+                batch_label(self.tag, batch_id).alias(BATCH_COLUMN),
             )
             sinks.replace_partitions(log, self.log_table, [BATCH_COLUMN])
         finally:
