@@ -82,3 +82,33 @@ def level_distribution(latest: DataFrame) -> DataFrame:
             F.count_if(lvl == "CRITICAL").alias("critical"),
         )
     )
+
+
+def congestion_episodes(latest: DataFrame, levels: tuple[str, ...] = ("HIGH", "CRITICAL"), minutes: int = 5) -> DataFrame:
+    """Maximal runs of back-to-back windows at one of ``levels``, per sensor and junction name.
+
+    Gaps-and-islands: windows are numbered by their epoch-aligned slot; in a
+    run of consecutive slots, slot minus the row number within the run is
+    constant.  Each (sensor, junction) partition holds at most one row per
+    slot, so its size is bounded by the time span, not by the readings.
+    """
+    from pyspark.sql import Window
+
+    slot_us = minutes * 60 * 1_000_000
+    hot = latest.where(F.col("congestion_level").isin(*levels)).select(
+        "sensor_id",
+        "junction_name",
+        "window_start",
+        "window_end",
+        "congestion_index",
+        (F.unix_micros("window_start") / slot_us).cast("long").alias("slot"),
+    )
+    w = Window.partitionBy("sensor_id", "junction_name").orderBy("slot")
+    runs = hot.withColumn("run", F.col("slot") - F.row_number().over(w))
+    return runs.groupBy("sensor_id", "junction_name", "run").agg(
+        F.min("window_start").alias("episode_start"),
+        F.max("window_end").alias("episode_end"),
+        F.count(F.lit(1)).alias("windows"),
+        F.max("congestion_index").alias("peak_index"),
+        F.avg(F.col("congestion_index").cast("double")).alias("mean_index"),
+    ).drop("run")

@@ -315,3 +315,21 @@ def junction_hotspots(spark: SparkSession, tables_dir: str, n: int = 20) -> Data
         *windows.WINDOW_KEY, "processed_at", "id", "congestion_index", "congestion_level"
     )
     return readings.junction_hotspots(windows.latest_revisions(changelog), n)
+
+
+CONGESTION_EPISODES_SQL = """
+WITH l AS (""" + _LATEST_REVISION_SQL + """),
+h AS (SELECT *, epoch_us(window_start) // 300000000 AS slot FROM l WHERE congestion_level IN ('HIGH', 'CRITICAL')),
+r AS (SELECT *, slot - row_number() OVER (PARTITION BY sensor_id, junction_name ORDER BY slot) AS run FROM h)
+SELECT sensor_id, junction_name, min(window_start) AS episode_start, max(window_end) AS episode_end,
+       count(*) AS windows, max(congestion_index) AS peak_index, avg(CAST(congestion_index AS DOUBLE)) AS mean_index
+FROM r GROUP BY sensor_id, junction_name, run
+"""
+
+
+def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sustained congestion: runs of consecutive HIGH or CRITICAL windows per sensor and junction."""
+    changelog = _t(spark, tables_dir, "window_changelog").select(
+        *windows.WINDOW_KEY, "window_end", "processed_at", "id", "congestion_index", "congestion_level"
+    )
+    return windows.congestion_episodes(windows.latest_revisions(changelog))
