@@ -55,7 +55,12 @@ def test_tie_on_hour_goes_to_smallest_junction_name(spark):
     "day,sensor,hour,mean_count,mean_speed,total,alerts,n",
     [
         ("2026-04-29", "SENSOR-JA", 19, "64.63", "37.58", 36579, 28, 566),
+        ("2026-04-29", "SENSOR-JB", 19, "64.65", "37.37", 36594, 28, 566),
         ("2026-04-29", "SENSOR-JC", 19, "65.73", "37.40", 37203, 24, 566),
+        ("2026-04-29", "SENSOR-JD", 19, "67.63", "36.65", 38280, 33, 566),
+        ("2026-05-01", "SENSOR-JA", 3, "66.82", "36.93", 121940, 97, 1825),
+        ("2026-05-01", "SENSOR-JB", 3, "66.89", "36.13", 122077, 98, 1825),
+        ("2026-05-01", "SENSOR-JC", 3, "66.71", "36.61", 121740, 98, 1825),
         ("2026-05-01", "SENSOR-JD", 3, "64.06", "37.67", 116910, 77, 1825),
     ],
 )
