@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from roadpulse import config
 from roadpulse.functions import messages as M
-from roadpulse.functions.scoring import speed_hundredths
 
 RECORD_KEY = ["topic", "topic_partition", "topic_offset"]
 
@@ -84,11 +83,6 @@ def classify(messages: DataFrame) -> DataFrame:
     )
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record key; copies of a record are identical, so any copy will do."""
-    return df.dropDuplicates(RECORD_KEY)
-
-
 def record_summary(messages: DataFrame) -> DataFrame:
     """One row per record: copies received, broker time, key, parsed fields and reason.
 
@@ -158,11 +152,6 @@ def with_audit(readings: DataFrame, now: Column | None = None) -> DataFrame:
     ).withColumn("ingest_time", now)
 
 
-def lateness_micros(df: DataFrame) -> Column:
-    """How long after its event time the record reached the broker, in microseconds."""
-    return F.unix_micros(F.col("broker_time")) - F.unix_micros(F.col("event_time"))
-
-
 def is_late(allowance_minutes: int = config.LATENESS_ALLOWANCE_MINUTES) -> Column:
     """Reached the broker more than the allowance after its event time (exactly the allowance is on time)."""
     return (F.unix_micros(F.col("broker_time")) - F.unix_micros(F.col("event_time"))) > F.lit(
@@ -176,7 +165,6 @@ __all__ = [
     "classify",
     "conform_readings",
     "decode_records",
-    "distinct_records",
     "is_critical",
     "is_late",
     "parse_messages",
@@ -184,7 +172,6 @@ __all__ = [
     "record_summary",
     "rejected_messages",
     "valid_records",
-    "speed_hundredths",
     "with_audit",
     "with_stored_speed",
 ]
