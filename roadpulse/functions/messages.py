@@ -16,11 +16,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from roadpulse import config
 
 FIELDS = ("sensor_id", "junction_name", "timestamp", "vehicle_count", "avg_speed")
 
+# Declared schema of a parsed reading: the wire fields with their stored
+# types (the wire timestamp text becomes the instant ``event_time``).
+VALUE_SCHEMA = StructType(
+    [
+        StructField("sensor_id", StringType()),
+        StructField("junction_name", StringType()),
+        StructField("event_time", TimestampType()),
+        StructField("vehicle_count", IntegerType()),
+        StructField("avg_speed", DoubleType()),
+    ]
+)
+
 # ISO-8601 date-time with seconds, optional fraction and a Z or +-HH:MM offset.
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
@@ -108,14 +121,15 @@ def speed_in_range(name: str = "avg_speed") -> Column:
 
 
 def typed_fields() -> list[Column]:
-    """The five reading fields, typed; needs the columns of :func:`with_payload_fields`."""
-    return [
-        as_sensor_id("sensor_id").alias("sensor_id"),
-        as_string("junction_name").alias("junction_name"),
-        as_instant(as_string("timestamp")).alias("event_time"),
-        as_int("vehicle_count").alias("vehicle_count"),
-        as_speed("avg_speed").alias("avg_speed"),
-    ]
+    """The five reading fields as :data:`VALUE_SCHEMA`; needs the columns of :func:`with_payload_fields`."""
+    values = {
+        "sensor_id": as_sensor_id("sensor_id"),
+        "junction_name": as_string("junction_name"),
+        "event_time": as_instant(as_string("timestamp")),
+        "vehicle_count": as_int("vehicle_count"),
+        "avg_speed": as_speed("avg_speed"),
+    }
+    return [values[f.name].cast(f.dataType).alias(f.name) for f in VALUE_SCHEMA.fields]
 
 
 def reject_reason(text: Column) -> Column:
