@@ -7,9 +7,11 @@ of micro-batch N is dropped when its window ends at or before the watermark
 of batch N-1, the watermark of batch k being the greatest event time seen
 before batch k minus the delay (epoch before any data).
 
-The greatest event time seen is kept in a small log table, one row per
-batch, so the query resumes correctly from its checkpoint; a replayed batch
-rewrites its own row.
+The greatest event time seen so far is kept in a small log table, one row
+per batch holding the running maximum through that batch.  Batch N reads
+only the row of batch N-2, by its partition path, so the cost per batch
+does not grow with the stream's age; the query resumes from its checkpoint
+and a replayed batch rewrites its own row.
 """
 
 from __future__ import annotations
@@ -26,9 +28,6 @@ from roadpulse.operators.ingest import RECORD_KEY, READING_COLUMNS
 from roadpulse.sources import sinks
 from roadpulse.streaming.live import BATCH_COLUMN, batch_label, _start, classified, stream_tag
 
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-
-
 def _delay(delay: str) -> dt.timedelta:
     amount, unit = delay.split()
     unit = unit.rstrip("s")
@@ -43,49 +42,59 @@ class LateReadingsSink:
     duration: str
     delay: str
 
-    def _max_seen(self, spark, before_batch: int) -> dt.datetime | None:
-        if before_batch <= 0 or not sinks.table_exists(spark, self.log_table):
+    def _running_max(self, spark, batch_id: int) -> int | None:
+        """Greatest event time (epoch microseconds) seen through ``batch_id``; None before any data."""
+        if batch_id < 0 or not sinks.table_exists(spark, self.log_table):
             return None
-        row = (
-            spark.read.parquet(self.log_table)
-            .where(F.col("batch_id") < before_batch)
-            .agg(F.max("max_event_time"))
-            .first()
-        )
-        return row[0]
+        path = f"{self.log_table}/{BATCH_COLUMN}={self.tag}-{batch_id:012d}"
+        try:
+            row = spark.read.parquet(path).select("max_event_us").first()
+        except Exception:
+            # The batch's row is missing (e.g. written by an older checkpoint): fall back to the whole log.
+            row = (
+                spark.read.parquet(self.log_table)
+                .where(F.col("batch_id") <= batch_id)
+                .agg(F.max("max_event_us"))
+                .first()
+            )
+        return None if row is None else row[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            seen = self._max_seen(spark, batch_id - 1)
-            watermark = _EPOCH if seen is None else max(_EPOCH, seen.replace(tzinfo=dt.timezone.utc) - _delay(self.delay))
-            window_end = F.col("window.end")
+            seen = self._running_max(spark, batch_id - 2)
+            watermark_us = 0 if seen is None else max(0, seen - self.delay_us)
+            watermark = F.timestamp_micros(F.lit(watermark_us))
             late = batch.select(
                 *RECORD_KEY,
                 *READING_COLUMNS,
                 F.window("event_time", self.duration).alias("window"),
-            ).where(window_end <= F.lit(watermark))
+            ).where(F.col("window.end") <= watermark)
             rows = late.select(
                 *RECORD_KEY,
                 *READING_COLUMNS,
                 F.col("window.start").alias("window_start"),
                 F.col("window.end").alias("window_end"),
-                F.lit(watermark).alias("watermark"),
+                watermark.alias("watermark"),
                 F.lit(batch_id).cast("long").alias("batch_id"),
                 batch_label(self.tag, batch_id).alias(BATCH_COLUMN),
             )
             sinks.replace_partitions(rows, self.table, [BATCH_COLUMN])
-            top = batch.agg(F.max("event_time").alias("max_event_time"))
-            log = top.select(
+            before = self._running_max(spark, batch_id - 1)
+            log = batch.agg(F.max(F.unix_micros("event_time")).alias("m")).select(
                 F.lit(batch_id).cast("long").alias("batch_id"),
-                "max_event_time",
+                F.greatest(F.col("m"), F.lit(before).cast("long")).alias("max_event_us"),
                 batch_label(self.tag, batch_id).alias(BATCH_COLUMN),
             )
             sinks.replace_partitions(log, self.log_table, [BATCH_COLUMN])
         finally:
             batch.unpersist()
 
+    @property
+    def delay_us(self) -> int:
+        return int(_delay(self.delay).total_seconds()) * 1_000_000
+
 
 def start_late_window_drops(
     messages: DataFrame,
