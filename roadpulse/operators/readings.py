@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse import config
 from roadpulse.functions import alert_message, congestion_index, congestion_level, utc_hour_start
-from roadpulse.functions.time import utc_date, utc_iso_text
+from roadpulse.functions.time import utc_date, utc_hour, utc_iso_text
 
 READING_IDENTITY = ["sensor_id", "junction_name", "event_time", "vehicle_count", "avg_speed"]
 
@@ -157,8 +157,6 @@ def reading_gaps(readings: DataFrame, min_gap_minutes: int = 30) -> DataFrame:
         .groupBy("sensor_id", "bucket")
         .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("sensor_id").orderBy("bucket")
     nxt = F.lead("first_t").over(w)
     gaps = buckets.select("sensor_id", F.col("last_t").alias("gap_start_us"), nxt.alias("gap_end_us"))
@@ -176,8 +174,6 @@ def junction_hotspots(latest_windows: DataFrame, n: int = 20) -> DataFrame:
     Ties go to the junction name, then the hour.  critical_share is the
     fraction of those windows at the CRITICAL level.
     """
-    from roadpulse.functions.time import utc_hour
-
     per = (
         latest_windows.select("junction_name", utc_hour("window_start").alias("hour"), "congestion_index", "congestion_level")
         .groupBy("junction_name", "hour")
