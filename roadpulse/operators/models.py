@@ -43,16 +43,24 @@ def hourly_profiles(readings: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100) -> DataFrame:
-    """k-means over the 24-hour profiles; returns sensor_id, cluster, readings and the profile's peak hour."""
+    """k-means over the 24-hour profiles.
+
+    Returns sensor_id, cluster, readings, the profile's peak hour, the number
+    of Lloyd iterations run and whether the assignments settled before
+    ``max_iter``.
+    """
     feats = [f"h{h:02d}" for h in HOURS]
     assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(profiles)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster").fit(assembled)
     peak = F.array_position(F.array(*(F.col(c) for c in feats)), F.array_max(F.array(*(F.col(c) for c in feats)))) - 1
+    iterations = model.summary.numIter
     return model.transform(assembled).select(
         "sensor_id",
         F.col("cluster").cast("int").alias("cluster"),
         "readings",
         peak.cast("int").alias("peak_hour"),
+        F.lit(iterations).alias("iterations"),
+        F.lit(iterations < max_iter).alias("settled"),
     )
 
 
