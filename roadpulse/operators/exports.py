@@ -19,6 +19,19 @@ def export_date(file_name) -> F.Column:
     return F.when(file_name.rlike(DATED_EXPORT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def export_listing(spark, folder: str) -> DataFrame:
+    """The files of an export folder as (file_name, size_bytes, modified_at), listed by Spark.
+
+    Only file metadata is selected, so file contents are never read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
+    return files.select(
+        F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
 def expired_exports(
     listing: DataFrame,
     as_of: dt.date,

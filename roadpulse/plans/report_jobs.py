@@ -221,8 +221,10 @@ def daily_availability(
     last: dt.date | None = None,
 ) -> DataFrame:
     """Readings per day over [first, last]; defaults to the stored range."""
-    first = first or first_reading_day(spark, tables_dir)
-    last = last or latest_reading_day(spark, tables_dir)
+    if first is None or last is None:
+        span = _readings(spark, tables_dir).agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
+        lo, hi = span.select(utc_date("lo"), utc_date("hi")).first()
+        first, last = first or lo, last or hi
     return report.daily_availability(_readings(spark, tables_dir), first, last)
 
 

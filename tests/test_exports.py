@@ -57,3 +57,19 @@ def test_csv_quotes_only_when_needed(spark):
     assert text.splitlines()[2] == "2026-03-01,S2, Spaced ,150.0"
     back = read_csv_export(spark, folder, ["report_date", "sensor_id", "junction_name", "v"]).collect()
     assert [r.junction_name for r in back] == ['Gate "A", North', " Spaced "]
+
+
+def test_listing_a_real_export_folder(spark):
+    import tempfile
+
+    from roadpulse.operators.exports import export_listing
+
+    folder = tempfile.mkdtemp(prefix="rp-exports-")
+    for name in ["traffic_report_2026-04-30.csv", "traffic_report_2026-05-01.csv", "notes.txt"]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("report_date\n")
+    listing = export_listing(spark, folder)
+    assert sorted(r.file_name for r in listing.collect()) == [
+        "notes.txt", "traffic_report_2026-04-30.csv", "traffic_report_2026-05-01.csv"]
+    got = [r.file_name for r in expired_exports(listing, dt.date(2026, 5, 31)).collect()]
+    assert got == ["traffic_report_2026-04-30.csv"]
