@@ -17,6 +17,7 @@ def t(day, hh, mm=0):
 
 
 def test_peaks_ties_rounding_and_day_edges(spark):
+    # made-up readings and alerts for four sensors
     rows = [
         ("A", "Gate A", t(10, 8, 10), 100, Decimal("20.00")),
         ("A", "Gate A", t(10, 8, 20), 50, Decimal("30.25")),
@@ -65,6 +66,7 @@ def test_tie_on_hour_goes_to_smallest_junction_name(spark):
     ],
 )
 def test_golden_report_rows(spark, day, sensor, hour, mean_count, mean_speed, total, alerts, n):
+    # made-up readings that reproduce one row of a sample report
     d = dt.date.fromisoformat(day)
     start = dt.datetime.combine(d, dt.time(hour), tzinfo=UTC)
     counts = [total // n + (1 if i < total % n else 0) for i in range(n)]

@@ -45,6 +45,7 @@ def brute_force_report(rows, alerts):
 
 
 def test_hot_sensor_report_matches_brute_force(spark):
+    # made-up readings: one sensor sends a third of them
     rnd = random.Random(3)
     start = dt.datetime(2026, 3, 1, tzinfo=UTC)
     rows = []
