@@ -41,6 +41,23 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
     )
 
 
+def _stored_partitions(spark: SparkSession, path: str, partition_cols: Sequence[str], values: list[tuple]) -> DataFrame | None:
+    """The stored rows of the given partition values, listing only those folders (None if none exist).
+
+    A brace glob per partition column (``event_date={2026-03-01,2026-03-02}``)
+    lets the file listing skip every other partition of a large table.
+    Partition values are dates or numbers, whose folder names are their text.
+    """
+    parts = []
+    for i, c in enumerate(partition_cols):
+        texts = sorted({str(row[i]) for row in values})
+        parts.append(f"{c}={{{','.join(texts)}}}" if len(texts) > 1 else f"{c}={texts[0]}")
+    try:
+        return spark.read.option("basePath", path).parquet(path.rstrip("/") + "/" + "/".join(parts))
+    except Exception:
+        return None
+
+
 def append_new(
     df: DataFrame,
     path: str,
@@ -50,25 +67,25 @@ def append_new(
 ) -> None:
     """Append the rows of ``df`` whose ``key`` is not stored yet.
 
-    ``partition_cols`` must be part of ``key``; the stored side is read only
-    for the partition values present in ``df`` (a bounded list of days).
+    ``partition_cols`` must be part of ``key``; only the stored partitions of
+    the values present in ``df`` (a bounded list of days) are listed and read.
     ``unique=True`` states that ``df`` already holds one row per key.
     """
     spark = df.sparkSession
     new = df if unique else df.dropDuplicates(list(key))
-    if table_exists(spark, path):
-        values = [tuple(r) for r in new.select(*partition_cols).distinct().collect()]
-        stored = spark.read.parquet(path).select(*key)
-        if values:
-            cond = None
-            for row in values:
-                term = None
-                for c, v in zip(partition_cols, row):
-                    t = F.col(c) == F.lit(v)
-                    term = t if term is None else term & t
-                cond = term if cond is None else cond | term
-            stored = stored.where(cond)
-        new = new.join(stored, list(key), "left_anti")
+    values = [tuple(r) for r in new.select(*partition_cols).distinct().collect()]
+    if not values:
+        return
+    stored = _stored_partitions(spark, path, partition_cols, values)
+    if stored is not None:
+        cond = None
+        for row in values:
+            term = None
+            for c, v in zip(partition_cols, row):
+                t = F.col(c) == F.lit(v)
+                term = t if term is None else term & t
+            cond = term if cond is None else cond | term
+        new = new.join(stored.where(cond).select(*key), list(key), "left_anti")
     new.sortWithinPartitions(*partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
