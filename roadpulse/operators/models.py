@@ -4,8 +4,8 @@
   scaled by its own daily mean so that shape, not volume, decides the
   group; clustered with k-means (Lloyd iterations until the centres stop
   moving).
-* Congestion forecast: a linear model of the next hour's mean congestion
-  index from the current hour, the same hour a day earlier, the sensor's
+* Congestion forecast: gradient-boosted trees predicting the next hour's
+  mean congestion index from the current hour, the same hour a day earlier, the sensor's
   running mean overall and at that hour of day, the hour of day and the
   hour's traffic volume, trained on every sensor-hour with a known next hour.
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,7 +114,9 @@ FEATURES = ["congestion_index", "index_day_before", "sensor_mean", "slot_mean",
 def fit_forecast(features: DataFrame):
     train = features.where(F.col("label").isNotNull())
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train)
-    return LinearRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(assembled)
+    return GBTRegressor(
+        featuresCol="features", labelCol="label", maxDepth=3, maxIter=40, stepSize=0.05, seed=1
+    ).fit(assembled)
 
 
 def forecast_next_hour(features: DataFrame, model) -> DataFrame:

@@ -15,7 +15,7 @@ def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) ->
 
 
 def congestion_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast each sensor's congestion index for the hour after its latest stored window."""
+    """Forecast each sensor's congestion index for the hour after its latest stored window (gradient-boosted trees)."""
     latest = windows.latest_revisions(read_table(spark, tables_dir, "window_changelog"))
     hourly = models.hourly_index(latest, read_table(spark, tables_dir, "stored_readings"))
     feats = models.forecast_features(hourly).persist()
