@@ -184,3 +184,21 @@ def junction_hotspots(latest_windows: DataFrame, n: int = 20) -> DataFrame:
         )
     )
     return per.orderBy(F.col("mean_index").desc(), "junction_name", "hour").limit(n)
+
+
+def junction_name_periods(readings: DataFrame) -> DataFrame:
+    """Per sensor and junction name (exact text): first and last reading, readings and days seen.
+
+    Shows when a sensor's junction was renamed, which a single-day view misses
+    when the old and new names never share a day.
+    """
+    return (
+        readings.select("sensor_id", "junction_name", "event_time", utc_date("event_time").alias("day"))
+        .groupBy("sensor_id", "junction_name")
+        .agg(
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.count(F.lit(1)).alias("readings"),
+            F.count_distinct("day").alias("days"),
+        )
+    )

@@ -331,3 +331,15 @@ def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
         *windows.WINDOW_KEY, "window_end", "processed_at", "id", "congestion_index", "congestion_level"
     )
     return windows.congestion_episodes(windows.latest_revisions(changelog))
+
+
+JUNCTION_NAME_PERIODS_SQL = """
+SELECT sensor_id, junction_name, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS readings,
+       count(DISTINCT CAST(timezone('UTC', event_time) AS DATE)) AS days
+FROM stored_readings GROUP BY ALL
+"""
+
+
+def junction_name_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each junction name of each sensor was in use."""
+    return readings.junction_name_periods(_t(spark, tables_dir, "stored_readings"))

@@ -15,7 +15,7 @@ TABLES = [
     "deduplicate_readings", "latest_readings", "latest_windows", "hourly_network_load", "alert_reconciliation",
     "latest_window_revisions", "level_distribution", "report_history_view", "latest_report_rows",
     "report_duplicates", "repeat_interventions", "congestion_windows_batch", "alerts_on_day", "expire_old_exports",
-    "reading_gaps", "junction_hotspots", "congestion_episodes",
+    "reading_gaps", "junction_hotspots", "congestion_episodes", "junction_name_periods",
 ]
 MESSAGES = [
     "read_sensor_messages", "parse_messages", "conform_readings", "rejected_messages", "ingest_counts",
