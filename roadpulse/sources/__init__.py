@@ -1 +1 @@
-"""Table contracts, readers and writers."""
+"""Table schemas, readers and writers."""
