@@ -70,12 +70,14 @@ def window_scores(n: Column, vehicles: Column, speed_hundredths_sum: Column) ->
     numerator = F.greatest(F.lit(0).cast("long"), n * free - speed_hundredths_sum) + F.least(
         n * cap, vehicles * rate
     )
-    index = hundredths_to_decimal(ratio_half_up(numerator, n), 5)
+    index_h = ratio_half_up(numerator, n)
     return {
         "avg_vehicle_count": hundredths_to_decimal(ratio_half_up(vehicles * 100, n), 8),
         "avg_speed": hundredths_to_decimal(ratio_half_up(speed_hundredths_sum, n), 5),
-        "congestion_index": index,
-        "congestion_level": congestion_level(index),
+        # Stored as decimal(5,2), null when it does not fit; the level reads the
+        # rounded index itself, which always exists for a window.
+        "congestion_index": hundredths_to_decimal(index_h, 5),
+        "congestion_level": congestion_level(index_h / 100),
     }
 
 

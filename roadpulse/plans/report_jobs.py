@@ -86,8 +86,8 @@ rounded AS (
 
 PEAK_HOURS_SQL = _PEAK_SQL + """
 SELECT report_date, sensor_id, junction_name, peak_hour,
-       CAST(c_h / 100 AS DECIMAL(8,2)) AS peak_vehicle_count,
-       CAST(s_h / 100 AS DECIMAL(5,2)) AS peak_avg_speed,
+       TRY_CAST(c_h / 100 AS DECIMAL(8,2)) AS peak_vehicle_count,
+       TRY_CAST(s_h / 100 AS DECIMAL(5,2)) AS peak_avg_speed,
        n AS readings
 FROM rounded
 """
@@ -97,8 +97,8 @@ a AS (
   SELECT CAST(timezone('UTC', alert_time) AS DATE) AS report_date, sensor_id, count(*) AS alerts
   FROM stored_alerts GROUP BY ALL)
 SELECT x.report_date, x.sensor_id, x.junction_name, x.peak_hour,
-       CAST(c_h / 100 AS DECIMAL(8,2)) AS peak_vehicle_count,
-       CAST(s_h / 100 AS DECIMAL(5,2)) AS peak_avg_speed,
+       TRY_CAST(c_h / 100 AS DECIMAL(8,2)) AS peak_vehicle_count,
+       TRY_CAST(s_h / 100 AS DECIMAL(5,2)) AS peak_avg_speed,
        CAST(total AS BIGINT) AS total_vehicles_day,
        CAST(coalesce(a.alerts, 0) AS INTEGER) AS alert_count_day,
        coalesce(a.alerts, 0) >= 5 AS intervention_needed

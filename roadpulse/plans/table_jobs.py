@@ -130,9 +130,9 @@ r AS (
     sign(s) * ((2 * abs(s) + n) // (2 * n)) AS sp_h
   FROM k)
 SELECT sensor_id, junction_name, window_start, window_start + INTERVAL {minutes} MINUTE AS window_end, {readings}
-       CAST(vc_h / 100 AS DECIMAL(8,2)) AS avg_vehicle_count,
-       CAST(sp_h / 100 AS DECIMAL(5,2)) AS avg_speed,
-       CAST(ci_h / 100 AS DECIMAL(5,2)) AS congestion_index,
+       TRY_CAST(vc_h / 100 AS DECIMAL(8,2)) AS avg_vehicle_count,
+       TRY_CAST(sp_h / 100 AS DECIMAL(5,2)) AS avg_speed,
+       TRY_CAST(ci_h / 100 AS DECIMAL(5,2)) AS congestion_index,
        CASE WHEN ci_h >= 7500 THEN 'CRITICAL' WHEN ci_h >= 5000 THEN 'HIGH'
             WHEN ci_h >= 2500 THEN 'MODERATE' ELSE 'LOW' END AS congestion_level
 FROM r
