@@ -43,7 +43,7 @@ def windows(benchmark: DataFrame, window: int) -> DataFrame:
         .select("item_id", "words", F.explode(starts).alias("start"))
         .select("item_id", F.expr(f"slice(words, start + 1, {window})").alias("phrase"))
         .groupBy("phrase").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-        .withColumn("window_id", F.sha2(F.concat_ws(" ", "phrase"), 256))
+        .withColumn("window_id", F.xxhash64("phrase"))
     )
 
 
@@ -74,7 +74,7 @@ def rarest_terms(documents: DataFrame, searched: DataFrame, lists: int) -> DataF
     )
 
 
-def candidates(documents: DataFrame, searched: DataFrame, lists: int = 3) -> DataFrame:
+def candidates(documents: DataFrame, searched: DataFrame, lists: int = 2) -> DataFrame:
     """(text_key, window_id, start): places where the rarest terms of a window stand at their offsets."""
     rarest = checkpointed(rarest_terms(documents, searched, lists))
     terms = broadcast_if_small(checkpointed(rarest.select("term").distinct()))
@@ -134,14 +134,14 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13
     return marked.where(~is_contaminated(F.col(overlap))).drop(overlap)
 
 
-def near_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13, slack: int = 5) -> DataFrame:
+def near_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13, slack: int = 5, lists: int = 3) -> DataFrame:
     """(text_key, window_id, start): proximity matches, for passages that were edited.
 
     A match is a place where the rarest terms of a window stand in any order
     within ``window + slack`` words, the rarest of them at ``start``.
     """
     searched = checkpointed(windows(benchmark, window))
-    rarest = checkpointed(rarest_terms(documents, searched, 3))
+    rarest = checkpointed(rarest_terms(documents, searched, lists))
     terms = broadcast_if_small(checkpointed(rarest.select("term").distinct()))
     placed = checkpointed(postings(documents, terms).distinct().join(rarest.drop("offset").distinct(), "term"))
     # Neighbouring stretches overlap, so each pair of near places shares one.
