@@ -61,6 +61,16 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed[1:]), f"<u{packed[0]}")
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as the first one and the packed steps between them."""
+    return keys[:1].tobytes() + _pack(np.diff(keys))
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    steps = _unpack(packed[8:]).astype(np.uint64)
+    return np.cumsum(np.concatenate((np.frombuffer(packed, np.uint64, 1), steps)), dtype=np.uint64)
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first asked for."""
 
@@ -118,14 +128,19 @@ class _Block:
         return self.vocabulary, self.tokens
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The same for pairs of a word and the one before it."""
+        """The same for pairs of a word and the one before it, whose keys have 48 bits.
+
+        In a corpus of a billion pairs one in 300,000 shares its key with another.
+        """
         before = self.vocabulary * np.uint64(0x9E3779B97F4A7C15)
         before ^= before >> np.uint64(29)
-        return np.unique(before[self.previous] * np.uint64(0xBF58476D1CE4E5B9) + self.vocabulary[self.tokens], return_inverse=True)
+        keys = before[self.previous] * np.uint64(0xBF58476D1CE4E5B9) + self.vocabulary[self.tokens]
+        return np.unique(keys >> np.uint64(16), return_inverse=True)
 
 
-def _corpus_counts(blocks: DataFrame, what: Callable, shards: int) -> DataFrame:
+def _corpus_counts(blocks: DataFrame, what: Callable, key_bits: int, shards: int) -> DataFrame:
     """Rows of ``COUNTED``: for each block its keys' counts over all training texts, by key range."""
+    top = np.uint64(key_bits - 32)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,13 +148,13 @@ def _corpus_counts(blocks: DataFrame, what: Callable, shards: int) -> DataFrame:
                 block = _Block(row)
                 keys, places = what(block)
                 counts = np.bincount(places[block.trained], minlength=len(keys))
-                cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
-                rows = [(s, row.block, keys[a:b].tobytes(), _pack(counts[a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                cuts = np.searchsorted((keys >> top) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
+                rows = [(s, row.block, _pack_keys(keys[a:b]), _pack(counts[a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["shard", "block", "keys", "counts"])
 
     def add(sent: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(k, np.uint64) for k in sent["keys"]]
+        keys = [_unpack_keys(k) for k in sent["keys"]]
         _, places = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(places, np.concatenate([_unpack(c) for c in sent["counts"]])).astype(np.int64)
         parts = np.split(totals[places], np.cumsum([len(k) for k in keys])[:-1])
@@ -205,9 +220,9 @@ def score_texts(documents: DataFrame, block_bytes: int = 16 << 20, shard_keys: i
     blocks = checkpointed(rows.mapInArrow(_blocks(block_bytes), BLOCK))
     keys = blocks.agg(F.sum("n_words")).first()[0] or 0
     shards = 1 + keys // shard_keys
-    words = _corpus_counts(blocks, _Block.words, shards)
+    words = _corpus_counts(blocks, _Block.words, 64, shards)
     # Blocks hold several times as many pairs as words.
-    pairs = _corpus_counts(blocks, _Block.pairs, 4 * shards)
+    pairs = _corpus_counts(blocks, _Block.pairs, 48, 4 * shards)
     tokens, distinct, single = (n or 0 for n in words.agg(F.sum("tokens"), F.sum("distinct"), F.sum("single")).first())
     counted = words.withColumn("pairs", F.lit(False)).unionByName(pairs.withColumn("pairs", F.lit(True)))
     scored = checkpointed(
