@@ -53,10 +53,11 @@ def postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
     return placed.join(terms, "term").select("term", "text_key", "position")
 
 
-def rarest_terms(documents: DataFrame, searched: DataFrame, lists: int) -> DataFrame:
+def rarest_terms(documents: DataFrame, searched: DataFrame, lists: int, whole: bool = True) -> DataFrame:
     """(window_id, term, offset) of the ``lists`` terms of each window that are rarest in ``documents``.
 
-    Windows with a term that no document holds are left out.
+    Windows with a term that no document holds are left out, or if not
+    ``whole`` looked up by their other terms.
     """
     placed = searched.select("window_id", F.posexplode("phrase").alias("offset", "term"))
     terms = broadcast_if_small(checkpointed(placed.select("term").distinct()))
@@ -66,7 +67,7 @@ def rarest_terms(documents: DataFrame, searched: DataFrame, lists: int) -> DataF
     )
     order = Window.partitionBy("window_id").orderBy("places", "offset")
     return (
-        placed.join(counts, "term", "left").withColumn("places", F.coalesce("places", F.lit(0)))
+        placed.join(counts, "term", "left" if whole else "inner").withColumn("places", F.coalesce("places", F.lit(0)))
         .withColumn("rarest", F.min("places").over(Window.partitionBy("window_id")))
         .withColumn("rank", F.row_number().over(order))
         .where((F.col("rank") <= lists) & (F.col("rarest") > 0))
@@ -141,7 +142,7 @@ def near_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     within ``window + slack`` words, the rarest of them at ``start``.
     """
     searched = checkpointed(windows(benchmark, window))
-    rarest = checkpointed(rarest_terms(documents, searched, lists))
+    rarest = checkpointed(rarest_terms(documents, searched, lists, whole=False))
     terms = broadcast_if_small(checkpointed(rarest.select("term").distinct()))
     placed = checkpointed(postings(documents, terms).distinct().join(rarest.drop("offset").distinct(), "term"))
     # Neighbouring stretches overlap, so each pair of near places shares one.
