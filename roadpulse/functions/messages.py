@@ -117,7 +117,7 @@ def as_instant(text: Column) -> Column:
 
 def speed_in_range(name: str = "avg_speed") -> Column:
     """An unquoted finite number whose half-up two-decimal rounding lies within +-999.99."""
-    return is_number(name) & F.try_variant_get(_v(name), "$", "decimal(5,2)").isNotNull()
+    return is_number(name) & F.try_variant_get(_v(name), "$", "double").try_cast("decimal(5,2)").isNotNull()
 
 
 def typed_fields() -> list[Column]:

@@ -24,7 +24,7 @@ from roadpulse import config
 from roadpulse.functions.rounding import hundredths_to_decimal, ratio_half_up
 
 _VOLUME_RATE = Decimal(config.VOLUME_POINTS) / Decimal(config.SATURATION_VEHICLES)  # 0.15
-_EXACT = "decimal(20,8)"
+_EXACT = "decimal(36,18)"
 
 
 def speed_hundredths(speed: Column) -> Column:
@@ -83,7 +83,9 @@ def window_scores(n: Column, vehicles: Column, speed_hundredths_sum: Column) ->
 
 def speed_text(speed: Column) -> Column:
     """Shortest decimal text of a speed with at least one fraction digit: 5.0, 9.08, 9.995."""
-    return speed.cast("double").cast("string")
+    text = speed.cast("double").cast("string")
+    digits = F.regexp_replace(speed.try_cast(_EXACT).cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), digits).otherwise(text)
 
 
 def alert_message(junction: Column, speed: Column, count: Column) -> Column:

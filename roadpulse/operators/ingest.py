@@ -24,27 +24,6 @@ RECORD_KEY = ["topic", "topic_partition", "topic_offset"]
 READING_COLUMNS = ["sensor_id", "junction_name", "event_time", "vehicle_count", "avg_speed"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input narrower than the cluster over all cores before CPU-heavy work.
-
-    A large table scans into far more splits than there are cores and is left
-    alone (no shuffle); a few large row groups would otherwise keep JSON
-    parsing on a handful of cores.  The spread hash-partitions on the record
-    key -- no sort, unlike a round-robin spread -- which is also the
-    distribution the record de-duplication needs, so that later shuffle is
-    not repeated.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < cores
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave the input as it is.
-        return df
-    return df.repartition(*RECORD_KEY) if narrow else df
-
-
 def decode_records(messages: DataFrame) -> DataFrame:
     """Key and value as UTF-8 text; topic, partition, offset and broker time unchanged."""
     return messages.select(
@@ -59,7 +38,7 @@ def decode_records(messages: DataFrame) -> DataFrame:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """The five reading fields of every input row; unreadable parts become null."""
-    fields = M.with_payload_fields(decode_records(spread(messages)))
+    fields = M.with_payload_fields(decode_records(messages))
     return fields.select("topic", "topic_partition", "topic_offset", *M.typed_fields())
 
 
@@ -69,7 +48,7 @@ def classify(messages: DataFrame) -> DataFrame:
     Columns: record key, broker_time, msg_key, msg_value (text), the five
     reading fields and reason.
     """
-    fields = M.with_payload_fields(decode_records(spread(messages)))
+    fields = M.with_payload_fields(decode_records(messages))
     typed = fields.select(
         *RECORD_KEY, "broker_time", "msg_key", "msg_value", *M.PAYLOAD_COLUMNS, *M.typed_fields()
     )
@@ -91,8 +70,11 @@ def record_summary(messages: DataFrame) -> DataFrame:
     are applied to this aggregate's output, which keeps the JSON parse in a
     single projection below it instead of being inlined into a pushed-down
     predicate.
+
+    Records are dealt out by key before they are parsed, so parsing is spread
+    over the cluster and the aggregate needs no shuffle of its own.
     """
-    c = classify(messages)
+    c = classify(messages.repartition(*RECORD_KEY))
     rejected_value = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
     carried = ["broker_time", "msg_key", "reason", *READING_COLUMNS]
     return c.groupBy(*RECORD_KEY).agg(

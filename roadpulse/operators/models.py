@@ -42,7 +42,7 @@ def hourly_profiles(readings: DataFrame) -> DataFrame:
     return per_hour.join(overall, "sensor_id").select("sensor_id", "readings", *cols)
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 1_000_000) -> DataFrame:
     """k-means over the 24-hour profiles.
 
     Returns sensor_id, cluster, readings, the profile's peak hour, the number
@@ -91,8 +91,8 @@ def forecast_features(hourly: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     micros = F.unix_micros("hour_start")
-    prev_day = F.lag("congestion_index", 24).over(w)
-    prev_day_time = F.lag(micros, 24).over(w)
+    hour = F.floor(micros / MICROS_PER_HOUR).cast("long")
+    day_before = Window.partitionBy("sensor_id").orderBy(hour).rangeBetween(-24, -24)
     nxt = F.lead("congestion_index", 1).over(w)
     nxt_time = F.lead(micros, 1).over(w)
     return hourly.select(
@@ -101,7 +101,7 @@ def forecast_features(hourly: DataFrame) -> DataFrame:
         "congestion_index",
         "vehicles",
         utc_hour("hour_start").cast("double").alias("hour_of_day"),
-        F.when(micros - prev_day_time == 24 * MICROS_PER_HOUR, prev_day).alias("index_day_before"),
+        F.max("congestion_index").over(day_before).alias("index_day_before"),
         F.avg("congestion_index").over(to_date).alias("sensor_mean"),
         F.avg("congestion_index").over(slot).alias("slot_mean"),
         F.when(nxt_time - micros == MICROS_PER_HOUR, nxt).alias("label"),

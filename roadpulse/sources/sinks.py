@@ -13,27 +13,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None where nothing has been stored; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") and not _has_data_files(spark, path):
+            return None
+        raise
+
+
+def _has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds Parquet files, readable or not."""
     try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
-    return True
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+        return not files.load(path).select("path").isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return read_stored(spark, path) is not None
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write ``df`` so that every partition it touches is replaced and no other is changed.
 
-    Rows are sorted by the partition columns inside each task rather than
-    shuffled to one task per partition value: a day of readings stays spread
-    over the whole cluster, and each task writes one file per value it holds.
+    Rows are rebalanced by partition value: small ones become one file, while
+    adaptive execution splits large ones over many tasks.
     """
     (
-        df.sortWithinPartitions(*partition_cols)
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -41,23 +58,6 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
     )
 
 
-def _stored_partitions(spark: SparkSession, path: str, partition_cols: Sequence[str], values: list[tuple]) -> DataFrame | None:
-    """The stored rows of the given partition values, listing only those folders (None if none exist).
-
-    A brace glob per partition column (``event_date={2026-03-01,2026-03-02}``)
-    lets the file listing skip every other partition of a large table.
-    Partition values are dates or numbers, whose folder names are their text.
-    """
-    parts = []
-    for i, c in enumerate(partition_cols):
-        texts = sorted({str(row[i]) for row in values})
-        parts.append(f"{c}={{{','.join(texts)}}}" if len(texts) > 1 else f"{c}={texts[0]}")
-    try:
-        return spark.read.option("basePath", path).parquet(path.rstrip("/") + "/" + "/".join(parts))
-    except Exception:
-        return None
-
-
 def append_new(
     df: DataFrame,
     path: str,
@@ -67,26 +67,15 @@ def append_new(
 ) -> None:
     """Append the rows of ``df`` whose ``key`` is not stored yet.
 
-    ``partition_cols`` must be part of ``key``; only the stored partitions of
-    the values present in ``df`` (a bounded list of days) are listed and read.
+    ``partition_cols`` must be part of ``key``: the join then prunes the
+    stored table to the partitions that the new rows fall in.
     ``unique=True`` states that ``df`` already holds one row per key.
     """
-    spark = df.sparkSession
     new = df if unique else df.dropDuplicates(list(key))
-    values = [tuple(r) for r in new.select(*partition_cols).distinct().collect()]
-    if not values:
-        return
-    stored = _stored_partitions(spark, path, partition_cols, values)
+    stored = read_stored(df.sparkSession, path)
     if stored is not None:
-        cond = None
-        for row in values:
-            term = None
-            for c, v in zip(partition_cols, row):
-                t = F.col(c) == F.lit(v)
-                term = t if term is None else term & t
-            cond = term if cond is None else cond | term
-        new = new.join(stored.where(cond).select(*key), list(key), "left_anti")
-    new.sortWithinPartitions(*partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+        new = new.join(stored.select(*key), list(key), "left_anti")
+    new.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def write_csv_by_date(df: DataFrame, folder: str, date_col: str, order_col: str) -> None:

@@ -29,6 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root
     conf_dir = conf_dir or sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf_dir and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(conf_dir or tempfile.mkdtemp(prefix="roadpulse-"))
     return sc.getCheckpointDir()
 

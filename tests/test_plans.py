@@ -41,23 +41,14 @@ def test_results_ignore_partitioning(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_wide_input_is_not_spread_and_shuffles_once(spark, sf001):
+def test_narrow_and_wide_input_shuffle_and_sort_once(spark, sf001):
     from roadpulse.operators import ingest
     from roadpulse.sources.tables import read_table
 
-    # an input already split wider than the cluster, as a large table would be
-    wide = read_table(spark, sf001, "sensor_messages").repartition(spark.sparkContext.defaultParallelism * 2)
-    text = plan_text(ingest.conform_readings(wide))
-    hash_exchanges = [ln for ln in text.split("\n") if "Exchange hashpartitioning" in ln]
-    assert len(hash_exchanges) == 1 and "topic_offset" in hash_exchanges[0]
-    assert text.count("RoundRobinPartitioning") == 1  # only the test's own repartition
+    messages = read_table(spark, sf001, "sensor_messages")
+    for given in (messages.coalesce(1), messages, messages.repartition(spark.sparkContext.defaultParallelism * 2)):
+        steps = plan_text(ingest.conform_readings(given)).split("\n")
+        exchanges = [s for s in steps if "Exchange hashpartitioning" in s]
+        assert len(exchanges) == 1 and "topic_offset" in exchanges[0]
+        assert sum("- Sort " in s or "Sort [" in s for s in steps) == 1
 
-
-def test_narrow_input_spread_is_reused_by_deduplication(spark, sf001):
-    from roadpulse.operators import ingest
-    from roadpulse.sources.tables import read_table
-
-    narrow = read_table(spark, sf001, "sensor_messages").coalesce(1)
-    text = plan_text(ingest.conform_readings(narrow))
-    exchanges = [ln for ln in text.split("\n") if "Exchange" in ln]
-    assert len(exchanges) == 1 and "topic_offset" in exchanges[0]

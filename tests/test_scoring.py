@@ -129,3 +129,15 @@ def test_window_index_matches_decimal_arithmetic(spark):
         exact = max(Fraction(0), 70 - mean_speed) + min(Fraction(30), Fraction(15, 100) * mean_count)
         assert r.i == half_up_hundredths(exact), (r.n, r.v, r.s)
         assert r.a == half_up_hundredths(mean_speed)
+
+
+def test_doubles_are_scored_and_printed_exactly(spark):
+    from roadpulse.functions import alert_message, congestion_index
+
+    rows = spark.createDataFrame([(9.9950000000001,), (0.0005,), (9.0,)], "v double")
+    found = rows.select(
+        congestion_index(F.col("v"), F.lit(0)).cast("string").alias("i"),
+        alert_message(F.lit("X"), F.col("v"), F.lit(1)).alias("m"),
+    ).collect()
+    assert [r.i for r in found] == ["60.00", "70.00", "61.00"]
+    assert [r.m.split("speed=")[1].split(" ")[0] for r in found] == ["9.9950000000001", "0.0005", "9.0"]
