@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from roadpulse import config
 
-# A dated export is exactly traffic_report_YYYY-MM-DD.csv (case-sensitive).
-DATED_EXPORT = r"^traffic_report_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
+# A dated export is traffic_report_YYYY-MM-DD.csv (case-sensitive), or a file in the
+# folder of its date as write_csv_by_date leaves it.
+DATED_EXPORT = r"^(?:traffic_report_|report_date_export=)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:(?<=^.{25})\.csv|(?<==.{10})/[^/]+\.csv)$"
 
 
 def export_date(file_name) -> F.Column:

@@ -23,6 +23,11 @@ SCHEMAS = {
         "id bigint, sensor_id string, junction_name string, event_time timestamp, "
         "ingest_time timestamp, vehicle_count int, avg_speed decimal(5,2)"
     ),
+    # Readings table as the live job stores the broker records.
+    "ingested_readings": (
+        "id bigint, sensor_id string, junction_name string, event_time timestamp, "
+        "ingest_time timestamp, vehicle_count int, avg_speed decimal(5,2)"
+    ),
     # Critical-traffic alerts table.
     "stored_alerts": (
         "id bigint, sensor_id string, junction_name string, alert_time timestamp, "

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("sensor_messages", "stored_readings", "stored_alerts", "window_changelog", "report_history", "report_exports")
+TABLES = ("sensor_messages", "stored_readings", "ingested_readings", "stored_alerts", "window_changelog", "report_history", "report_exports")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

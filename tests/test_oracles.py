@@ -2,7 +2,7 @@
 
 import pytest
 
-from roadpulse.plans import message_jobs, report_jobs, stream_jobs, table_jobs
+from roadpulse.plans import health_jobs, message_jobs, report_jobs, stream_jobs, table_jobs
 from tests.oracle import assert_same
 
 REPORT = [
@@ -22,12 +22,16 @@ MESSAGES = [
     "reject_reason_counts", "duplicate_deliveries", "producer_retries", "late_arrivals", "key_value_mismatch",
     "sensor_feed_quality", "busiest_sensors", "end_to_end_daily_report", "load_readings_batch",
 ]
+HEALTH = [
+    "ingest_reconciliation", "sensor_health_daily", "hourly_speed_baseline", "police_deployment_plan", "stale_reports",
+]
 STREAMS = ["stream_congestion_windows", "stream_critical_alerts", "live_alert_counts"]
 
 CASES = (
     [(report_jobs, n) for n in REPORT]
     + [(table_jobs, n) for n in TABLES]
     + [(message_jobs, n) for n in MESSAGES]
+    + [(health_jobs, n) for n in HEALTH]
     + [(stream_jobs, n) for n in STREAMS]
 )
 
