@@ -10,10 +10,9 @@ CRITICAL_SPEED_KMH = 10.0
 # Daily alert count from which police intervention is recommended.
 INTERVENTION_ALERTS = 5
 
-# Congestion-index constants: free-flow speed (km/h), speed weight (points),
+# Congestion-index constants: free-flow speed (km/h),
 # saturation count (vehicles) and volume weight (points).
 FREE_FLOW_SPEED_KMH = 70
-SPEED_POINTS = 70
 SATURATION_VEHICLES = 200
 VOLUME_POINTS = 30
 
@@ -34,10 +33,8 @@ ALERT_TRIGGER = "5 seconds"
 # Broker topic the sensors publish to.
 READINGS_TOPIC = "road-sensor-readings"
 
-# Export retention (days) and the export file name pattern.
+# Export retention (days).
 EXPORT_RETENTION_DAYS = 30
-EXPORT_PREFIX = "traffic_report_"
-EXPORT_SUFFIX = ".csv"
 
 # Storage limits of the readings tables.
 SENSOR_ID_MAX_CHARS = 20

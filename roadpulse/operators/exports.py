@@ -9,25 +9,29 @@ from pyspark.sql import functions as F
 
 from roadpulse import config
 
-# A dated export is traffic_report_YYYY-MM-DD.csv (case-sensitive), or a file in the
-# folder of its date as write_csv_by_date leaves it.
-DATED_EXPORT = r"^(?:traffic_report_|report_date_export=)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:(?<=^.{25})\.csv|(?<==.{10})/[^/]+\.csv)$"
+# Names of dated exports (case-sensitive): a single file, or a file in its date's folder.
+DATED_EXPORTS = (
+    r"^traffic_report_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$",
+    r"^report_date_export=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\.csv$",
+)
 
 
 def export_date(file_name) -> F.Column:
     """The date in a dated export's name; null for other names and impossible dates."""
-    text = F.regexp_extract(file_name, DATED_EXPORT, 1)
-    return F.when(file_name.rlike(DATED_EXPORT), F.try_to_date(text, "yyyy-MM-dd"))
+    dates = [F.regexp_extract(file_name, name, 1) for name in DATED_EXPORTS]
+    return F.try_to_date(F.concat(*dates), "yyyy-MM-dd")
 
 
 def export_listing(spark, folder: str) -> DataFrame:
     """The files of an export folder as (file_name, size_bytes, modified_at), listed by Spark.
 
-    Only file metadata is selected, so file contents are never read.
+    Files in a sub-folder carry its name before theirs.  Only file metadata is
+    selected, so file contents are never read.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    own = folder.rstrip("/").rsplit("/", 1)[-1]
     return files.select(
-        F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("file_name"),
+        F.substring_index(F.col("path"), f"/{own}/", -1).alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )

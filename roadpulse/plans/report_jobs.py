@@ -11,7 +11,7 @@ from roadpulse import config
 from roadpulse.functions.time import on_utc_days, utc_date
 from roadpulse.operators import exports, report
 from roadpulse.sources import sinks
-from roadpulse.sources.tables import read_table
+from roadpulse.sources.tables import REPORT_COLUMNS, read_table
 from roadpulse.sources.workspace import run_folder
 
 
@@ -28,16 +28,11 @@ def _alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_reading_day(spark: SparkSession, tables_dir: str) -> dt.date | None:
-    """UTC date of the newest stored reading (answered from Parquet statistics)."""
+    """UTC date of the newest stored reading; None where there is none.  Reads one column of the table."""
     row = _readings(spark, tables_dir).agg(F.max("event_time").alias("t")).select(utc_date("t")).first()
     return row[0]
 
 
-def first_reading_day(spark: SparkSession, tables_dir: str) -> dt.date | None:
-    row = _readings(spark, tables_dir).agg(F.min("event_time").alias("t")).select(utc_date("t")).first()
-    return row[0]
-
-
 # Shared SQL pieces over the stored tables.  Days and hours are taken in UTC.
 _HOURLY_SQL = """
 WITH r AS (
@@ -194,7 +189,7 @@ def report_backfill(spark: SparkSession, tables_dir: str, target: str | None = N
     """
     target = target or run_folder(spark, "report_backfill")
     sinks.replace_partitions(report_rows(spark, tables_dir), target, ["report_date"])
-    return spark.read.parquet(target).select(*report.REPORT_COLUMN_NAMES)
+    return read_report_table(spark, target)
 
 
 def peak_hour_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +206,7 @@ def export_report_csv(spark: SparkSession, tables_dir: str, folder: str | None =
     """Export one CSV per report date and return the exported data lines read back."""
     folder = folder or run_folder(spark, "report_exports")
     sinks.write_csv_by_date(format_report(spark, tables_dir), folder, "report_date", "sensor_id")
-    return sinks.read_csv_export(spark, folder, report.EXPORT_COLUMNS)
+    return sinks.read_csv_export(spark, folder, report.EXPORT_COLUMNS, ["sensor_id", "junction_name"])
 
 
 def daily_availability(
@@ -220,18 +215,20 @@ def daily_availability(
     first: dt.date | None = None,
     last: dt.date | None = None,
 ) -> DataFrame:
-    """Readings per day over [first, last]; defaults to the stored range."""
+    """Readings per day over [first, last]; defaults to the stored range, no rows if nothing is stored."""
     if first is None or last is None:
         span = _readings(spark, tables_dir).agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
         lo, hi = span.select(utc_date("lo"), utc_date("hi")).first()
         first, last = first or lo, last or hi
+        if first is None or last is None:
+            return spark.createDataFrame([], "day date, readings long, has_data boolean")
     return report.daily_availability(_readings(spark, tables_dir), first, last)
 
 
 def readings_on_day(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
     """Stored readings of one UTC day (default: the newest day with readings)."""
     day = day or latest_reading_day(spark, tables_dir)
-    return _readings(spark, tables_dir).where(on_utc_days("event_time", day))
+    return _readings(spark, tables_dir).where(F.lit(False) if day is None else on_utc_days("event_time", day))
 
 
 def require_data(readings_of_day: DataFrame, day: dt.date) -> None:
@@ -261,6 +258,8 @@ def nightly_report_run(
     Returns the day's stored report rows, read back.
     """
     day = day or latest_reading_day(spark, tables_dir)
+    if day is None:
+        raise NoReadingsError("no stored readings")
     readings = _readings(spark, tables_dir).where(on_utc_days("event_time", day))
     require_data(readings, day)
     alerts = _alerts(spark, tables_dir).where(on_utc_days("alert_time", day))
@@ -317,4 +316,4 @@ def store_report(report_rows_df: DataFrame, table: str, if_exists: str = "replac
 
 def read_report_table(spark: SparkSession, table: str) -> DataFrame:
     """The nine business columns of a report table."""
-    return spark.read.parquet(table).select(*report.REPORT_COLUMN_NAMES)
+    return spark.read.schema(REPORT_COLUMNS).parquet(table).select(*report.REPORT_COLUMN_NAMES)

@@ -102,12 +102,17 @@ def write_csv_by_date(df: DataFrame, folder: str, date_col: str, order_col: str)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("encoding", "UTF-8")
+        .option("emptyValue", "")
         .csv(folder)
     )
 
 
-def read_csv_export(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Read exported CSV data lines back as text columns, in file order."""
+def read_csv_export(spark: SparkSession, folder: str, columns: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
+    """Read exported CSV data lines back as text columns, in file order.
+
+    CSV writes empty text and null alike: an empty field is empty text in the
+    columns ``texts`` and null in the others.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.option("header", True)
@@ -119,5 +124,5 @@ def read_csv_export(spark: SparkSession, folder: str, columns: Sequence[str]) ->
         .option("basePath", folder)
         .schema(schema)
         .csv(folder)
-        .select(*columns)
+        .select(*(F.coalesce(c, F.lit("")).alias(c) if c in texts else c for c in columns))
     )

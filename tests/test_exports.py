@@ -59,6 +59,29 @@ def test_csv_quotes_only_when_needed(spark):
     assert [r.junction_name for r in back] == ['Gate "A", North', " Spaced "]
 
 
+def test_empty_text_survives_the_csv(spark):
+    from roadpulse.sources.sinks import read_csv_export, write_csv_by_date
+
+    rows = [(dt.date(2026, 3, 1), "S1", "", None)]
+    folder = run_folder(spark, "csv_empty")
+    write_csv_by_date(spark.createDataFrame(rows, "report_date date, sensor_id string, junction_name string, v double"), folder, "report_date", "sensor_id")
+    text = open(glob.glob(folder.replace("file:", "") + "/*/*.csv")[0], encoding="utf-8").read()
+    assert text.splitlines()[1] == "2026-03-01,S1,,"
+    back = read_csv_export(spark, folder, ["report_date", "sensor_id", "junction_name", "v"], ["junction_name"]).first()
+    assert back.junction_name == "" and back.v is None
+
+
+def test_retention_finds_the_exports_of_this_library(spark):
+    from roadpulse.operators.exports import export_listing
+    from roadpulse.sources.sinks import write_csv_by_date
+
+    days = [dt.date(2026, 4, 29), dt.date(2026, 4, 30), dt.date(2026, 5, 1), dt.date(2026, 5, 2)]
+    folder = run_folder(spark, "csv_retention")
+    write_csv_by_date(spark.createDataFrame([(d, "S1") for d in days], "report_date date, sensor_id string"), folder, "report_date", "sensor_id")
+    expired = expired_exports(export_listing(spark, folder), dt.date(2026, 5, 31)).collect()
+    assert sorted(r.report_date for r in expired) == days[:2]
+
+
 def test_listing_a_real_export_folder(spark):
     import tempfile
 
