@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from roadpulse.plans import health_jobs, report_jobs
+from roadpulse.plans import health_jobs, report_jobs, stream_jobs
 from roadpulse.sources.tables import SCHEMAS
 from roadpulse.sources.workspace import run_folder
 
@@ -21,6 +21,8 @@ def empty(spark):
     report_jobs.report_backfill, report_jobs.daily_availability, report_jobs.readings_on_day,
     health_jobs.ingest_reconciliation, health_jobs.sensor_health_daily, health_jobs.hourly_speed_baseline,
     health_jobs.police_deployment_plan, health_jobs.stale_reports,
+    stream_jobs.stream_raw_ingest, stream_jobs.stream_congestion_windows, stream_jobs.stream_critical_alerts,
+    stream_jobs.live_alert_counts, stream_jobs.stream_ingest_metrics,
 ])
 def test_no_rows_in_no_rows_out(spark, empty, job):
     assert job(spark, empty).count() == 0
