@@ -280,6 +280,35 @@ def expired_exports_for_run(spark: SparkSession, tables_dir: str, day: dt.date)
     return exports.expired_exports(read_table(spark, tables_dir, "report_exports"), day, config.EXPORT_RETENTION_DAYS)
 
 
+def export_retention_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Export every report day into a new folder, then delete the exports past retention from it.
+
+    Retention counts from ``as_of``, by default 27 days after the newest
+    report date.  Returns each exported date with its number of data lines and
+    whether its export is gone.
+    """
+    folder = run_folder(spark, "retained_exports")
+    lines = export_report_csv(spark, tables_dir, folder).groupBy(F.col("report_date").cast("date").alias("report_date"))
+    written = lines.agg(F.count(F.lit(1)).alias("data_lines")).checkpoint()
+    newest = written.agg(F.max("report_date")).first()[0]
+    if newest is None:
+        return written.withColumn("expired", F.lit(False))
+    as_of = as_of or newest + dt.timedelta(days=27)
+    for file in exports.expired_exports(exports.export_listing(spark, folder), as_of).select("file_name").toLocalIterator():
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{file.file_name}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, False)
+    kept = exports.export_listing(spark, folder).select(exports.export_date(F.col("file_name")).alias("report_date"))
+    marked = kept.distinct().withColumn("kept", F.lit(True))
+    return written.join(marked, "report_date", "left").select("report_date", "data_lines", F.col("kept").isNull().alias("expired"))
+
+
+EXPORT_RETENTION_RUN_SQL = f"""
+WITH report AS ({REPORT_BACKFILL_SQL})
+SELECT report_date, count(*) AS data_lines, report_date < (SELECT max(report_date) FROM report) + 27 - 30 AS expired
+FROM report GROUP BY report_date
+"""
+
+
 # Defaults of the parametrised jobs, stated in SQL: the stored range, its newest day.
 DAILY_AVAILABILITY_SQL = """
 WITH d AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day FROM stored_readings),

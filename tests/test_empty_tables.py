@@ -18,7 +18,7 @@ def empty(spark):
 
 
 @pytest.mark.parametrize("job", [
-    report_jobs.report_backfill, report_jobs.daily_availability, report_jobs.readings_on_day,
+    report_jobs.report_backfill, report_jobs.daily_availability, report_jobs.readings_on_day, report_jobs.export_retention_run,
     health_jobs.ingest_reconciliation, health_jobs.sensor_health_daily, health_jobs.hourly_speed_baseline,
     health_jobs.police_deployment_plan, health_jobs.stale_reports,
     stream_jobs.stream_raw_ingest, stream_jobs.stream_congestion_windows, stream_jobs.stream_critical_alerts,

@@ -96,3 +96,14 @@ def test_listing_a_real_export_folder(spark):
         "notes.txt", "traffic_report_2026-04-30.csv", "traffic_report_2026-05-01.csv"]
     got = [r.file_name for r in expired_exports(listing, dt.date(2026, 5, 31)).collect()]
     assert got == ["traffic_report_2026-04-30.csv"]
+
+
+def test_retention_run_deletes_only_expired_exports(spark, sf001):
+    from roadpulse.plans import report_jobs
+
+    rows = report_jobs.export_retention_run(spark, sf001).collect()
+    newest = max(r.report_date for r in rows)
+    assert {r.report_date for r in rows if r.expired} == {r.report_date for r in rows if r.report_date < newest - dt.timedelta(days=3)}
+    assert any(r.expired for r in rows) and all(r.data_lines > 0 for r in rows)
+    on_edge = report_jobs.export_retention_run(spark, sf001, newest + dt.timedelta(days=30)).where("not expired").collect()
+    assert [r.report_date for r in on_edge] == [newest]

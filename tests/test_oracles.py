@@ -8,7 +8,7 @@ from tests.oracle import assert_same
 REPORT = [
     "hourly_profile", "ranked_hours", "peak_hours", "daily_alert_counts", "daily_vehicle_totals",
     "alert_only_sensors", "junction_renames", "peak_hour_distribution", "format_report",
-    "daily_availability", "readings_on_day",
+    "daily_availability", "readings_on_day", "export_retention_run",
 ]
 TABLES = [
     "critical_readings", "congestion_index_scores", "alerts_from_stored_readings", "replayed_readings",
