@@ -8,6 +8,8 @@ nothing but other known licence sentences between them.
 A sentence ends at ``.``, ``;``, ``:``, ``!`` or ``?`` before white space.  As
 notices are wrapped over lines and often follow a line that ends without a
 full stop, a known sentence may begin at any line of a text's sentence.
+List markers such as ``1.``, ``(b)`` or ``*`` do not count as text, and ``{name}`` in a
+known sentence stands for any one to twelve words, such as an organisation's name.
 Null and empty texts carry no licence.
 """
 
@@ -44,7 +46,7 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-endorse": "Neither the name of {name} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "mpl-2.0-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "unlicense-domain": "This is free and unencumbered software released into the public domain.",
@@ -75,6 +77,11 @@ RULES = (
 SENTENCE = re.compile(r"\S(?:[^.;:!?]|[.;:!?](?!\s))*+(?:[.;:!?]|\Z)")
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 LINE = re.compile(r"\n\s*")
+# Number or letter of a list item: alone, as its full stop ends a sentence, or before the item's text.
+MARKER = re.compile(r"\W*(?:[0-9]{1,3}|[A-Za-z]|[ivxIVX]{1,5})?\W*")
+ITEM = re.compile(r"\(?(?:[0-9]{1,3}|[A-Za-z]|[ivxIVX]{1,5})\)\s+")
+NAME = "{name}"
+NAME_WORDS = 12
 
 FOUND = "array<struct<licence: string, start: int, end: int>>"
 
@@ -84,46 +91,77 @@ def normal_form(sentence: str) -> str:
     return " ".join(WORD.findall(sentence.lower()))
 
 
-def known_sentences(text: str, known: Mapping[str, str], longest: int) -> list[tuple[str, int, int, bool]]:
-    """(identifier, start, end, adjoins) of known sentences; ``adjoins``: right after the one before.
+class KnownSentences:
+    """Looks up pieces of known sentences by their normal form.
 
-    ``known`` maps normal forms of pieces to identifiers, ``longest`` is the
-    most characters a known sentence may take up, white space included.
+    ``pieces`` gives the pieces of each sentence, as texts are cut the same way.
     """
-    found, adjoins = [], False
-    for m in SENTENCE.finditer(text):
-        start, end = m.span()
-        begins = [start, *(b.end() for b in LINE.finditer(text, max(start, end - longest), end))]
-        for begin in begins:
-            name = known.get(normal_form(text[begin:end])) if end - begin <= longest else None
-            if name:
-                found.append((name, begin, end, adjoins and begin == start))
+
+    def __init__(self, sentences: Mapping[str, str]):
+        self.exact: dict[str, str] = {}
+        self.named: dict[tuple[str, str], str] = {}
+        self.pieces: dict[str, tuple[str, ...]] = {}
+        for name, sentence in sentences.items():
+            cut = [m[0] for m in SENTENCE.finditer(sentence) if normal_form(m[0])]
+            self.pieces[name] = tuple(self._add(piece, f"{name}/{i}") for i, piece in enumerate(cut))
+        # White space included, a known sentence takes up no more characters.
+        self.longest = 2 * max(map(len, sentences.values()))
+
+    def _add(self, piece: str, identifier: str) -> str:
+        if NAME not in piece:
+            return self.exact.setdefault(normal_form(piece), identifier)
+        before, after = piece.split(NAME)
+        return self.named.setdefault((normal_form(before) + " ", " " + normal_form(after)), identifier)
+
+    def find(self, text: str, start: int, ends: list[int]) -> tuple[str, int] | None:
+        """Identifier and end of the known piece from ``start`` to the first of ``ends``.
+
+        A name may hold full stops ("Example Inc."), so a piece with a name may reach to a later one.
+        """
+        if ends[0] - start > self.longest:
+            return None
+        form = normal_form(text[start : ends[0]])
+        if identifier := self.exact.get(form):
+            return identifier, ends[0]
+        for (before, after), identifier in self.named.items():
+            if form.startswith(before):
+                for end in ends:
+                    whole = normal_form(text[start : min(end, start + self.longest)])
+                    if whole.endswith(after) and 1 <= len(whole[len(before) : -len(after)].split()) <= NAME_WORDS:
+                        return identifier, end
+        return None
+
+
+def known_sentences(text: str, known: KnownSentences) -> list[tuple[str, int, int, bool]]:
+    """(identifier, start, end, adjoins) of known sentences; ``adjoins``: right after the one before."""
+    found, adjoins, done = [], False, 0
+    spans = [m.span() for m in SENTENCE.finditer(text)]
+    for i, (start, end) in enumerate(spans):
+        if start < done or end - start <= 8 and MARKER.fullmatch(text, start, end):
+            continue
+        ends, name = [e for _, e in spans[i : i + 4]], None
+        for line in (start, *(b.end() for b in LINE.finditer(text, max(start, end - known.longest), end))):
+            item = ITEM.match(text, line, end)
+            begin = item.end() if item else line
+            if name := known.find(text, begin, ends):
+                found.append((name[0], begin, name[1], adjoins and line == start))
+                done = name[1]
                 break
-        adjoins = bool(begins) and bool(name)
+        adjoins = bool(name)
     return found
 
 
-def _pieces(sentences: Mapping[str, str]) -> tuple[dict[str, str], dict[str, tuple[str, ...]]]:
-    """Normal form -> piece identifier, and the pieces of each sentence, as texts are cut the same way."""
-    known, pieces = {}, {}
-    for name, sentence in sentences.items():
-        forms = [f for m in SENTENCE.finditer(sentence) if (f := normal_form(m[0]))]
-        pieces[name] = tuple(known.setdefault(f, f"{name}/{i}") for i, f in enumerate(forms))
-    return known, pieces
-
-
 def licences(
     text: Column,
     sentences: Mapping[str, str] | None = None,
     rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES,
 ) -> Column:
     """Licence notices in a text column: array of (licence, start, end) in characters, in order."""
-    known, pieces = _pieces(sentences or SENTENCES)
-    ordered = [(licence, tuple(p for s in names for p in pieces[s])) for licence, names in rules]
-    longest = 2 * max(map(len, (sentences or SENTENCES).values()))
+    known = KnownSentences(sentences or SENTENCES)
+    ordered = [(licence, tuple(p for s in names for p in known.pieces[s])) for licence, names in rules]
 
     def scan(text: str | None) -> list[dict]:
-        found, out, at = known_sentences(text or "", known, longest), [], 0
+        found, out, at = known_sentences(text or "", known), [], 0
         while at < len(found):
             for licence, wanted in ordered:
                 last, left = at, list(wanted)

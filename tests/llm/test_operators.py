@@ -146,6 +146,17 @@ def test_licence_notices(spark):
     assert found == {1: ["MIT"], 2: ["Apache-2.0"], 3: [], 4: []}
 
 
+@pytest.mark.parametrize("marks", [("1. ", "2. ", "3. "), ("(a) ", "(b) ", "(c) "), ("* ", "* ", "* "), ("", "", "")])
+@pytest.mark.parametrize("holder", ["the copyright holder", "Example Inc.", "the University of Example"])
+def test_bsd_notices_with_list_markers_and_names(spark, marks, holder):
+    grant, *terms = (licences.SENTENCES[f"bsd-{s}"].replace("{name}", holder) for s in ("grant", "source", "binary", "endorse"))
+    items = [re.sub(r"(.{60}\S*) ", r"\1\n   ", m + t) for m, t in zip(marks, terms)]
+    end = "\n\nTHIS SOFTWARE IS PROVIDED AS IS."
+    rows = [(2, "\n\n".join([grant, *items[:2]]) + end), (3, "\n\n".join([grant, *items]) + end)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [x.licence for x in r.licences] for r in found} == {2: ["BSD-2-Clause"], 3: ["BSD-3-Clause"]}
+
+
 def test_language_model_beats_single_words_on_held_out_texts(spark, sf001):
     total = queries.text_likelihoods(spark, sf001).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert total[0] > total[1]
