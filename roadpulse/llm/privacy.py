@@ -1,11 +1,12 @@
-"""Personal data in texts, and the words around it that give it away.
+"""Personal data in texts, and the words that give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern.  Removing them is not enough if a word next to them appears nearly
-only there: it still points at the person.  How much a term discloses about a
+pattern.  Removing them is not enough if a word appears nearly only in texts
+that hold them: it still points at the person.  How much a term discloses about a
 value is measured over the corpus as pointwise mutual information, relative
 to the most that any term could tell (1.0: the term never stands in a text
-without the value).  Terms at or above a threshold are reported as well.
+without the value).  Terms at or above a threshold are reported as well,
+wherever they stand, also in texts without the value.
 
 Everything runs as Spark joins and built-in functions.  Positions count code
 points.  A null text counts as empty.
@@ -30,20 +31,19 @@ KINDS = (
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]", "char_length(translate(v, '+ ().-', '')) between 9 and 15"),
 )
 TERM_KIND = "term"
-TERM = r"\p{L}++"
 
 SPANS = "array<struct<start: int, end: int, value: string>>"
 
 
-def matches(text: str, pattern: str) -> Column:
-    """All matches of ``pattern`` in column ``text`` with their positions.
+def matches(text: str, pattern: str, column: bool = False) -> Column:
+    """All matches of ``pattern`` (with ``column``: the pattern in that column) in column ``text`` with their positions.
 
     The pieces between matches have known lengths, so positions are running sums.
     """
-    p = pattern.replace("'", "\\'")
+    p = pattern if column else "r'" + pattern.replace("'", "\\'") + "'"
     return F.expr(f"""
-        case when {text} rlike r'{p}' then aggregate(
-            arrays_zip(split({text}, r'{p}', -1), regexp_extract_all({text}, r'{p}', 0)),
+        case when {text} rlike {p} then aggregate(
+            arrays_zip(split({text}, {p}, -1), regexp_extract_all({text}, {p}, 0)),
             struct(0 as at, cast(array() as {SPANS}) as found),
             (acc, x) -> struct(
                 acc.at + char_length(x.`0`) + coalesce(char_length(x.`1`), 0) as at,
@@ -67,80 +67,81 @@ def find_personal_data(documents: DataFrame, name: str) -> DataFrame:
     return out.withColumn(name, F.concat(*spans)).drop(text, *found)
 
 
-def terms_nearby(documents: DataFrame, reach: int = 60) -> DataFrame:
-    """(text_key, entity, term, start, end): words within ``reach`` characters of personal data."""
-    found = find_personal_data(documents.select("text"), "spans").where(F.size("spans") > 0)
-    around = (
-        found.select("text", "spans", F.explode("spans").alias("s"))
-        .withColumn("first", F.expr(f"greatest(s.start - {reach}, 0)"))
-        .withColumn("around", F.expr(f"substring(text, first + 1, s.end + {reach} - first)"))
-        .withColumn("words", matches("around", TERM))
-        .select(
-            text_key(F.col("text")).alias("text_key"), F.char_length("text").alias("size"), "spans", "first",
-            F.char_length("around").alias("width"),
-            F.concat_ws(":", "s.kind", "s.value").alias("entity"), F.explode("words").alias("w"),
-        )
-        # Words that the edge of the stretch may have cut are left out.
-        .where("(w.start > 0 or first = 0) and (w.end < width or first + width = size)")
-        .select("text_key", "entity", "spans", F.lower("w.value").alias("term"),
-                (F.col("first") + F.col("w.start")).alias("start"), (F.col("first") + F.col("w.end")).alias("end"))
-    )
-    return around.where("not exists(spans, p -> p.start < end and start < p.end)").drop("spans")
-
-
-def revealing_terms(documents: DataFrame, nearby: DataFrame, threshold: float, least_texts: int) -> DataFrame:
+def revealing_terms(documents: DataFrame, threshold: float, least_texts: int) -> DataFrame:
     """(entity, term, disclosure) of terms that give an entity away.
 
-    A pair must stand in ``least_texts`` different texts, as any word is unique at first.
+    A pair must stand in ``least_texts`` different texts, as any word is unique
+    at first.  As a pair has no more rows than its entity, terms in more than
+    ``rows ** (1 - threshold) * entity_rows ** threshold`` rows cannot reach
+    the threshold and are left out before pairs are counted.
     """
-    per_text = nearby.groupBy("entity", "term", "text_key").agg(F.count("*").alias("n"))
-    pairs = checkpointed(
-        per_text.groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("n").alias("together"))
-        .where(F.col("texts") >= least_texts)
+    rows = float(documents.count())
+    found = find_personal_data(documents.select("text"), "spans").where(F.size("spans") > 0).withColumn("text_key", text_key(F.col("text")))
+    named = F.expr("array_distinct(transform(spans, s -> concat_ws(':', s.kind, s.value)))")
+    entities = checkpointed(
+        found.select("text_key", F.explode(named).alias("entity"))
+        .groupBy("entity", "text_key").agg(F.count("*").alias("n"))
+        .groupBy("entity").agg(F.count("*").alias("texts"), F.sum("n").alias("entity_rows"))
+        .where((F.col("texts") >= least_texts) & (F.col("entity_rows") < rows))
+        .withColumn("most", F.pow(F.lit(rows), F.lit(1 - threshold)) * F.pow("entity_rows", F.lit(threshold)) * (1 + 1e-9))
+        .select("entity", "entity_rows", "most")
     )
-    terms = broadcast_if_small(checkpointed(pairs.select("term").distinct()))
-    in_text = F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term")
-    with_term = documents.select(in_text).join(terms, "term").groupBy("term").agg(F.count("*").alias("term_rows"))
-    entities = broadcast_if_small(checkpointed(pairs.select("entity").distinct()))
-    in_spans = F.expr("explode(array_distinct(transform(spans, s -> concat_ws(':', s.kind, s.value))))").alias("entity")
-    with_entity = (
-        find_personal_data(documents.select("text"), "spans").select(in_spans)
-        .join(entities, "entity").groupBy("entity").agg(F.count("*").alias("entity_rows"))
+    most = entities.agg(F.max("most")).first()[0] or 0.0
+    terms = checkpointed(
+        documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term")).where("term != ''")
+        .groupBy("term").agg(F.count("*").alias("term_rows"))
+        .where((F.col("term_rows") >= least_texts) & (F.col("term_rows") <= most))
     )
-    together = F.least("together", "term_rows", "entity_rows")
-    rows = F.lit(float(documents.count()))
-    told = F.log(together * rows / (F.col("term_rows") * F.col("entity_rows")))
+    # Words inside the personal data itself do not count.
+    words = F.array_distinct(F.split(F.lower(replaced("text", "spans", "' '")), r"\P{L}+"))
+    pairs = (
+        found.select("text_key", named.alias("entities"), F.explode(words).alias("term"))
+        .join(broadcast_if_small(terms), "term")
+        .select("text_key", "term", "term_rows", F.explode("entities").alias("entity"))
+        .join(broadcast_if_small(entities), "entity").where(F.col("term_rows") <= F.col("most"))
+        .groupBy("entity", "term", "text_key", "term_rows", "entity_rows").agg(F.count("*").alias("n"))
+        .groupBy("entity", "term", "term_rows", "entity_rows").agg(F.count("*").alias("texts"), F.sum("n").alias("together"))
+        .where(F.col("texts") >= least_texts)
+    )
+    told = F.log(F.col("together") * rows / (F.col("term_rows") * F.col("entity_rows")))
     return (
-        pairs.join(with_term, "term").join(with_entity, "entity").where(F.col("entity_rows") < rows)
-        .withColumn("disclosure", told / F.log(rows / F.col("entity_rows")))
+        pairs.withColumn("disclosure", told / F.log(rows / F.col("entity_rows")))
         .where(F.col("disclosure") >= threshold).select("entity", "term", "disclosure")
     )
 
 
-def sanitise(
-    documents: DataFrame, reach: int = 60, threshold: float = 0.8, least_texts: int = 3
-) -> DataFrame:
+def sanitise(documents: DataFrame, threshold: float = 0.8, least_texts: int = 3) -> DataFrame:
     """``documents`` with ``spans`` and ``clean_text``.
 
     ``spans`` is an array of (kind, start, end, value): personal data by kind,
     then revealing terms, each by start.  ``clean_text`` has each of them
     replaced by its kind in brackets.  Clashing names get underscores.
     """
-    nearby = terms_nearby(documents, reach)
-    revealing = revealing_terms(documents, nearby, threshold, least_texts)
-    key, extra, spans, clean = (free_name(documents, n) for n in ("text_key", "terms", "spans", "clean_text"))
-    term = F.struct(F.lit(TERM_KIND).alias("kind"), "start", "end", F.col("term").alias("value"))
-    terms = (
-        nearby.join(revealing, ["entity", "term"])
-        .groupBy(F.col("text_key").alias(key)).agg(F.sort_array(F.collect_set(term)).alias(extra))
+    revealing = checkpointed(revealing_terms(documents, threshold, least_texts).select("term").distinct())
+    key, pattern, extra, spans, clean = (free_name(documents, n) for n in ("text_key", "pattern", "terms", "spans", "clean_text"))
+    # One pattern for each text, of the revealing terms as they are written in it.
+    written = (
+        documents.select(text_key(F.col("text")).alias(key), F.explode(F.array_distinct(F.split("text", r"\P{L}+"))).alias("word"))
+        .withColumn("term", F.lower("word")).join(broadcast_if_small(revealing), "term")
+        .groupBy(key).agg(F.concat_ws("|", F.sort_array(F.collect_set("word"))).alias("words"))
+        .select(key, F.concat(F.lit(r"(?<!\p{L})(?:"), "words", F.lit(r")(?!\p{L})")).alias(pattern))
     )
-    found = find_personal_data(documents, spans).withColumn(key, text_key(F.col("text"))).join(terms, key, "left")
-    found = found.withColumn(spans, F.when(F.col(extra).isNull(), F.col(spans)).otherwise(F.concat(spans, extra)))
-    return found.withColumn(clean, redacted("text", spans)).drop(key, extra)
+    found = find_personal_data(documents, spans).withColumn(key, text_key(F.col("text"))).join(written, key, "left")
+    apart = F.expr(f"""
+        transform(filter({extra}, t -> not exists({spans}, p -> p.start < t.end and t.start < p.end)),
+            t -> struct('{TERM_KIND}' as kind, t.start as start, t.end as end, lower(t.value) as value))""")
+    found = found.withColumn(extra, F.when(F.col(pattern).isNotNull(), matches("text", pattern, column=True)))
+    found = found.withColumn(spans, F.when(F.col(extra).isNull(), F.col(spans)).otherwise(F.concat(spans, apart)))
+    return found.withColumn(clean, redacted("text", spans)).drop(key, pattern, extra)
 
 
 def redacted(text: str, spans: str) -> Column:
     """``text`` with every span replaced by its kind, as in ``[EMAIL]``; overlapping spans leave one mark."""
+    return replaced(text, spans, "concat('[', upper(s.kind), ']')")
+
+
+def replaced(text: str, spans: str, mark: str) -> Column:
+    """``text`` with every span ``s`` replaced by the SQL expression ``mark``."""
     return F.expr(f"""
         aggregate(
             array_sort(transform({spans}, s -> struct(s.start as start, s.end as end, s.kind as kind))),
@@ -148,5 +149,5 @@ def redacted(text: str, spans: str) -> Column:
             (acc, s) -> struct(
                 greatest(acc.at, s.end) as at,
                 case when s.start < acc.at then acc.done
-                     else concat(acc.done, substring({text}, acc.at + 1, s.start - acc.at), '[', upper(s.kind), ']') end as done),
+                     else concat(acc.done, substring({text}, acc.at + 1, s.start - acc.at), {mark}) end as done),
             acc -> concat(acc.done, substring({text}, acc.at + 1)))""")

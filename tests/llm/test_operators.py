@@ -88,6 +88,18 @@ def test_personal_data(spark, docs):
     assert clean and all("Zebulon" not in c and "[TERM]" in c and "[EMAIL]" in c for c in clean)
 
 
+def test_revealing_terms_are_removed_wherever_they_stand(spark):
+    # Made up: a name far from the address it belongs to, written in two ways, and once without the address.
+    far = " and so on" * 30
+    rows = [(i, f"number {i} write to z@example.org today{far} says Zebulon{far} ZEBULON") for i in range(9)]
+    rows += [(9, "ask Zebulon instead")] + [(i, f"write to us today{far} says number") for i in range(10, 200)]
+    found = {r.doc_id: r for r in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        terms = [text[s.start : s.end] for s in found[i].spans if s.kind == "term"]
+        assert terms == (["Zebulon", "ZEBULON"] if i < 9 else ["Zebulon"] if i == 9 else [])
+        assert "zebulon" not in found[i].clean_text.lower()
+
+
 def test_every_source_stays_within_a_block_of_its_share():
     rng = random.Random(2)
     for _ in range(40):
