@@ -1,87 +1,71 @@
 """Interleave sources by target weights with proportionate-fair (Pfair) scheduling.
 
 Each source's documents form blocks of equal size.  One block is placed per
-slot.  Block ``i`` (from 0) of a source with weight ``w`` may not be placed
-before slot ``floor(i / w)`` and is due by slot ``ceil((i + 1) / w)``; of the
-blocks that may be placed, the one due first goes next.  So after any number
-of slots every source is less than one block away from its target share.
-
-Weights are whole numbers of slots per cycle, so the order repeats from cycle
-to cycle and only one cycle is ever worked out; a block's slot follows from
-its number by arithmetic.  When a source has no blocks left, a new phase
-begins in which the others share its slots by their weights.  All documents
-are placed, none twice.
+slot.  In an ideal mix all sources flow at once, each at its exact weight, and
+when one runs out the others share its part by their weights.  A block may
+not be placed before the slot in which the ideal mix begins it and is due by
+the slot in which the ideal mix ends it; of the blocks that may be placed, the
+one due first goes next.  So after any number of slots every source is less
+than one block away from its target share.  All documents are placed, none
+twice.
+
+Weights are taken as written (0.1 is a tenth) and all slots are whole-number
+arithmetic, so nothing is rounded.  The order of the blocks is worked out on
+Spark's driver, one step and a few bytes for each block.
 """
 
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Mapping
+from fractions import Fraction
 from heapq import heappop, heappush
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.common import free_name, number_rows
 
-SCHEDULE = "source_key string, first_block long, end_block long, first_slot long, share long, cycle long, places array<int>"
-
-
-def slots_per_cycle(weights: Mapping[str, float], cycle: int) -> dict[str, int]:
-    """Whole shares of ``cycle`` slots, by largest remainder; every source gets one slot at least."""
-    if len(weights) > cycle:
-        raise ValueError(f"{len(weights)} sources need a cycle of as many slots; it has {cycle}")
-    total, spare = sum(weights.values()), cycle - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    shares = {s: 1 + math.floor(x) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (math.floor(exact[s]) - exact[s], s))
-    for s in by_remainder[: cycle - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def cycle_order(shares: Mapping[str, int]) -> dict[str, list[int]]:
-    """Slots of each source in one cycle, by earliest deadline among released blocks."""
-    cycle = sum(shares.values())
-    released: list[list[str]] = [[] for _ in range(cycle)]
-    for source in sorted(shares):
-        released[0].append(source)
-    places: dict[str, list[int]] = {s: [] for s in shares}
+# Slots of a source's blocks, PART_BLOCKS in each row.
+SCHEDULE = "source_key string, part long, places array<long>"
+PART_BLOCKS = 1000
+
+
+def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, array]:
+    """Slots of each source's blocks, by earliest deadline among those the ideal mix has begun."""
+    exact = {s: Fraction(str(weights[s])) for s, n in blocks.items() if n}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    flow = {s: int(w * scale) for s, w in exact.items()}
+    # While the sources from ``ends[k]`` on flow, block i of source s begins at before[k] + i * total[k] / flow[s].
+    ends = sorted(flow, key=lambda s: (Fraction(blocks[s], flow[s]), s))
+    before, total = [0], [sum(flow.values())]
+    for s in ends:
+        before.append(before[-1] + blocks[s])
+        total.append(total[-1] - flow[s])
+    phase = dict.fromkeys(flow, 0)
+    places = {s: array("q") for s in flow}
+    begun: dict[int, list[str]] = {0: sorted(flow)}
     due: list[tuple[int, str]] = []
-    for slot in range(cycle):
-        for source in released[slot]:
-            heappush(due, (-(-(len(places[source]) + 1) * cycle // shares[source]), source))
-        _, source = heappop(due)
-        places[source].append(slot)
-        if len(places[source]) < shares[source]:
-            released[max(slot + 1, len(places[source]) * cycle // shares[source])].append(source)
+    for slot in range(sum(blocks.values())):
+        for s in begun.pop(slot, ()):
+            done, k = len(places[s]) + 1, phase[s]
+            while done * flow[ends[k]] > blocks[ends[k]] * flow[s]:
+                k += 1
+            phase[s] = k
+            heappush(due, (before[k] - (-done * total[k] // flow[s]), s))
+        _, s = heappop(due)
+        places[s].append(slot)
+        done, k = len(places[s]), phase[s]
+        if done < blocks[s]:
+            begun.setdefault(max(slot + 1, before[k] + done * total[k] // flow[s]), []).append(s)
     return places
 
 
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float], cycle: int) -> list[tuple]:
-    """Rows of ``SCHEDULE``: which slots each source's blocks take in each phase."""
-    left, done, start, rows = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    while left:
-        shares = slots_per_cycle({s: weights[s] for s in left}, cycle)
-        places = cycle_order(shares)
-        ends = {s: (n - 1) // shares[s] * cycle + places[s][(n - 1) % shares[s]] + 1 for s, n in left.items()}
-        length = min(ends.values())
-        for s in list(left):
-            placed = length // cycle * shares[s] + sum(p < length % cycle for p in places[s])
-            rows.append((s, done[s], done[s] + placed, start, shares[s], cycle, places[s]))
-            done[s] += placed
-            left[s] -= placed
-            if not left[s]:
-                del left[s]
-        start += length
-    return rows
-
-
 def mix(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     block_rows: int = 16,
-    cycle: int = 1000,
     power: float = 0.5,
 ) -> DataFrame:
     """``docs`` with ``slot`` and ``position``, the place of each document in the mixed order.
@@ -97,24 +81,23 @@ def mix(
     key, number, slot, position = (free_name(docs, n) for n in ("source_key", "source_row", "slot", "position"))
     source_key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     keyed = docs.withColumn(key, source_key)
-    counts = {r[0]: r[1] for r in keyed.groupBy(key).count().limit(cycle + 1).collect()}
+    counts = {r[0]: r[1] for r in keyed.groupBy(key).count().collect()}
     if weights is None:
         targets = {s: n**power for s, n in counts.items()}
     else:
         targets = {"" if s is None else f"={s}": w for s, w in weights.items()}
         if missing := [s for s in counts if targets.get(s, 0) <= 0]:
             raise ValueError(f"no positive target weight for {sorted(missing)}")
-    rows = schedule({s: -(-n // block_rows) for s, n in counts.items()}, targets, cycle)
-    # At most one row for each pair of sources, each with at most `cycle` slots in all.
-    phases = F.broadcast(spark.createDataFrame(rows, SCHEDULE)).alias("phase")
+    placed = schedule({s: -(-n // block_rows) for s, n in counts.items()}, targets)
+    rows = [
+        (s, at // PART_BLOCKS, places[at : at + PART_BLOCKS].tolist())
+        for s, places in placed.items() for at in range(0, len(places), PART_BLOCKS)
+    ]
+    parts = spark.createDataFrame(rows, SCHEDULE).alias("slots")
     numbered = number_rows(keyed, number, within=key).alias("doc")
-    block = F.expr(f"doc.{number} div {block_rows}")
-    here = (F.col(f"doc.{key}") == F.col("phase.source_key")) & (block >= F.col("first_block")) & (block < F.col("end_block"))
-    at = F.expr(
-        f"first_slot + (doc.{number} div {block_rows} - first_block) div share * cycle"
-        f" + places[cast((doc.{number} div {block_rows} - first_block) % share as int)]"
-    )
-    return numbered.join(phases, here).select(
+    here = (F.col(f"doc.{key}") == F.col("slots.source_key")) & (F.expr(f"doc.{number} div {block_rows * PART_BLOCKS}") == F.col("part"))
+    at = F.expr(f"places[cast(doc.{number} div {block_rows} % {PART_BLOCKS} as int)]")
+    return numbered.join(F.broadcast(parts), here).select(
         *(F.col(f"doc.`{c}`") for c in docs.columns),
         at.alias(slot),
         (at * block_rows + F.col(f"doc.{number}") % block_rows).alias(position),

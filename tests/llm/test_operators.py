@@ -102,12 +102,25 @@ def test_revealing_terms_are_removed_wherever_they_stand(spark):
 
 def test_every_source_stays_within_a_block_of_its_share():
     rng = random.Random(2)
-    for _ in range(40):
-        weights = {f"s{i}": rng.random() ** 3 + 1e-3 for i in range(rng.randint(1, 9))}
-        shares = mixing.slots_per_cycle(weights, 97)
-        for source, places in mixing.cycle_order(shares).items():
-            for i, place in enumerate(places):
-                assert i * 97 // shares[source] <= place < -(-(i + 1) * 97 // shares[source])
+    cases = [{"a": 0.9, "b": 0.1}, {"a": 0.5} | {f"s{i}": 0.5 / 19 for i in range(19)}, {f"s{i}": 1 + i % 7 for i in range(1200)}]
+    cases += [{f"s{i}": rng.random() ** 3 + 1e-3 for i in range(rng.randint(1, 9))} for _ in range(20)]
+    for weights in cases:
+        total, slots = sum(weights.values()), 20_000
+        # No source runs out within these slots.
+        places = mixing.schedule({s: int(slots * w / total) + 2 for s, w in weights.items()}, weights)
+        assert sorted(p for own in places.values() for p in own) == list(range(sum(map(len, places.values()))))
+        for source, own in places.items():
+            share = weights[source] / total
+            for i, place in enumerate(own):
+                if place < slots:
+                    assert i - place * share > -1 - 1e-6 and i + 1 - (place + 1) * share < 1 + 1e-6
+
+
+def test_shares_of_sources_that_ran_out_go_to_the_others():
+    places = mixing.schedule({"a": 10, "b": 3000, "c": 1000}, {"a": 0.5, "b": 0.375, "c": 0.125})
+    assert max(places["a"]) < 20
+    for i, place in enumerate(places["c"]):
+        assert abs(i - (2.5 + (place - 20) / 4 if place >= 20 else place / 8)) <= 1
 
 
 def test_mixing_and_sharding_keep_all_rows(docs):
