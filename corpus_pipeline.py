@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse.llm import decontamination, mixing, queries, sharding, simhash, toxicity
 from roadpulse.sources.workspace import run_folder
 
+# Target weight of each source; None: by its number of documents, see mixing.mix.
+SOURCE_WEIGHTS = None
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that a model of the labelled ones judges toxic go."""
@@ -30,12 +33,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, in an order in which every stretch holds sources by their target weights."""
-    return mixing.in_mixed_order(docs)
+    return mixing.in_mixed_order(docs, SOURCE_WEIGHTS)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Shard and slot of every document."""
-    return sharding.shard(docs, queries.SHARDS)
+    """Shard and slot of every document; each shard holds sources by their target weights throughout.
+
+    Files keep no order that Spark could rely on, so the mixed order, which is repeatable, is worked out again.
+    """
+    mixed = mixing.mix(docs, SOURCE_WEIGHTS)
+    slot, position = mixed.columns[-2:]
+    return sharding.shard_in_order(mixed.drop(slot), position, queries.SHARDS)
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadpulse.llm import chat, decontamination, language_model, licences, mixing, neighbours, privacy, queries, sharding, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -135,6 +136,17 @@ def test_mixing_and_sharding_keep_all_rows(docs):
     assert sharding.shard(docs.limit(0)).count() == mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_target_weights_reach_the_shards(spark, monkeypatch):
+    rows = spark.range(40_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'a', 'b') as source")
+    monkeypatch.setattr(corpus_pipeline, "SOURCE_WEIGHTS", {"a": 0.8, "b": 0.2})
+    found = corpus_pipeline.assign_shards(spark, rows, "").toPandas()
+    assert list(found.columns) == ["doc_id", "source", "shard", "slot"] and found.doc_id.nunique() == 40_000
+    sizes = found.groupby("shard").slot.agg(["count", "max"])
+    assert set(sizes["count"]) <= {1666, 1667} and (sizes["count"] == sizes["max"] + 1).all()
+    early = found[found.slot < 16_000 // 24].groupby("shard").source.agg(lambda s: (s == "a").mean())
+    assert ((early - 0.8).abs() < 0.1).all()
+
+
 @pytest.mark.parametrize("rows", [1, 2, 5, 4097])
 def test_permutation_is_a_bijection_with_inverse(rows):
     places = sharding.permute(np.arange(rows), rows, key=3)
