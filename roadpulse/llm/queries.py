@@ -13,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import chat, decontamination, language_model, licences, mixing, neighbours, privacy, sharding, simhash, toxicity
+from roadpulse.llm import chat, decontamination, language_model, licences, mixing, neighbours, privacy, resampling, sharding, simhash, toxicity
 from roadpulse.llm.common import hash_remainder
 
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
 LANGUAGE_MODEL_FOLDS, LANGUAGE_MODEL_HELD_OUT = 7, 2
 QUERY_EVERY = 20
 SHARDS = 24
+DRAWN_PERCENT = 5
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -107,6 +108,13 @@ def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     return language_model.score_texts(read(spark, tables, "documents").select("doc_id", held_out, "text"))
 
 
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the order of a weighted draw of the closest ones."""
+    documents = read(spark, tables, "documents").select("doc_id", "text")
+    weighed = resampling.weigh_documents(documents, read(spark, tables, "benchmark")).drop("text")
+    return resampling.draw(weighed, DRAWN_PERCENT).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
