@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import chat, decontamination, language_model, licences, mixing, neighbours, privacy, resampling, sharding, simhash, toxicity
+from roadpulse.llm import (
+    alignment, chat, decontamination, language_model, licences, mixing, neighbours, privacy, resampling, sharding, simhash, toxicity,
+)
 from roadpulse.llm.common import hash_remainder
 
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
@@ -108,6 +110,12 @@ def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     return language_model.score_texts(read(spark, tables, "documents").select("doc_id", held_out, "text"))
 
 
+def aligned_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how usual their links are."""
+    aligned = alignment.align_tokenizers(read(spark, tables, "documents"), hashed=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
 def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How much each document resembles the benchmark, and the order of a weighted draw of the closest ones."""
     documents = read(spark, tables, "documents").select("doc_id", "text")
