@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import (
-    alignment, chat, decontamination, language_model, licences, mixing, neighbours, privacy, resampling, sharding, simhash, toxicity,
+    alignment, chat, decontamination, language_model, licences, mixing, neighbours, privacy, repeats, resampling, sharding, simhash,
+    toxicity,
 )
 from roadpulse.llm.common import hash_remainder
 
@@ -123,6 +124,14 @@ def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
     return resampling.draw(weighed, DRAWN_PERCENT).select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document earlier ones hold already, and a digest of what is left."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+    return repeats.remove_repeats(read(spark, tables, "documents")).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
