@@ -290,7 +290,7 @@ def remove_repeats(
     key: str = "doc_id",
     text: str = "text",
     block_bytes: int = 4 << 20,
-    shard_triggers: int = 4_000_000,
+    shard_triggers: int = 1_000_000,
     shard_phrases: int = 50_000,
 ) -> DataFrame:
     """Each document without the passages of 50 bytes or more that stand in documents with smaller ids.
