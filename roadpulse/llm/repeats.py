@@ -119,7 +119,10 @@ class _Block:
         self.starts = np.repeat(starts, pieces) + part * LONGEST_PHRASE
         self.stops = np.minimum(self.starts + LONGEST_PHRASE, np.repeat(stops, pieces))
         self.documents = np.repeat(np.flatnonzero(long_enough)[documents], pieces)
-        self.triggers = least[self.starts] >> np.uint64(64 - TRIGGER_BITS)
+        # Least hashes are small numbers; spread them again, as shards are ranges of triggers.
+        triggers = least[self.starts] * np.uint64(0x9E3779B97F4A7C15)
+        triggers ^= triggers >> np.uint64(29)
+        self.triggers = triggers * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - TRIGGER_BITS)
 
     def keep_shared(self, shared: pa.Table) -> None:
         """Forget the phrases whose triggers no other document holds."""
