@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None where nothing has been stored; any other failure is raised."""
+def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The stored table, or None where nothing has been stored; any other failure is raised.
+
+    With a ``schema`` no data file is opened to find out the columns.
+    """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") and not _has_data_files(spark, path):
             return None

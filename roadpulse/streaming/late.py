@@ -47,16 +47,12 @@ class LateReadingsSink:
         if batch_id < 0 or not sinks.table_exists(spark, self.log_table):
             return None
         path = f"{self.log_table}/{BATCH_COLUMN}={self.tag}-{batch_id:012d}"
-        try:
-            row = spark.read.parquet(path).select("max_event_us").first()
-        except Exception:
+        own = sinks.read_stored(spark, path)
+        if own is not None:
+            row = own.select("max_event_us").first()
+        else:
             # The batch's row is missing (e.g. written by an older checkpoint): fall back to the whole log.
-            row = (
-                spark.read.parquet(self.log_table)
-                .where(F.col("batch_id") <= batch_id)
-                .agg(F.max("max_event_us"))
-                .first()
-            )
+            row = spark.read.parquet(self.log_table).where(F.col("batch_id") <= batch_id).agg(F.max("max_event_us")).first()
         return None if row is None else row[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,14 +74,14 @@ class LateReadingsSink:
                 F.col("window.end").alias("window_end"),
                 watermark.alias("watermark"),
                 F.lit(batch_id).cast("long").alias("batch_id"),
-                batch_label(self.tag, batch_id).alias(BATCH_COLUMN),
+                F.lit(batch_label(self.tag, batch_id)).alias(BATCH_COLUMN),
             )
             sinks.replace_partitions(rows, self.table, [BATCH_COLUMN])
             before = self._running_max(spark, batch_id - 1)
             log = batch.agg(F.max(F.unix_micros("event_time")).alias("m")).select(
                 F.lit(batch_id).cast("long").alias("batch_id"),
                 F.greatest(F.col("m"), F.lit(before).cast("long")).alias("max_event_us"),
-                batch_label(self.tag, batch_id).alias(BATCH_COLUMN),
+                F.lit(batch_label(self.tag, batch_id)).alias(BATCH_COLUMN),
             )
             sinks.replace_partitions(log, self.log_table, [BATCH_COLUMN])
         finally:
