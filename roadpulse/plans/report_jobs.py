@@ -338,7 +338,12 @@ def store_report(report_rows_df: DataFrame, table: str, if_exists: str = "replac
     if if_exists == "replace":
         sinks.replace_partitions(rows, table, ["report_date"])
     elif if_exists == "ignore":
-        sinks.append_new(rows, table, ["report_date", "sensor_id"], ["report_date"])
+        # Read twice: for its dates, then for its rows.
+        rows = rows.persist()
+        try:
+            sinks.append_new(rows, table, ["report_date", "sensor_id"], ["report_date"])
+        finally:
+            rows.unpersist()
     else:
         raise ValueError("if_exists must be 'replace' or 'ignore'")
 

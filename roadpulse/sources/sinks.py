@@ -5,16 +5,17 @@ Plain Parquet has no MERGE, so idempotency comes from the layout:
 * *replace*: dynamic partition overwrite replaces exactly the partitions the
   new rows touch (report days, stream batches) and leaves the rest alone;
 * *skip existing*: rows whose key is already stored are removed with a
-  left-anti join before an append.  Only the partitions the new rows fall
-  in are read, so the check does not scan the whole table.
+  left-anti join before an append, which reads only the partitions that the
+  new rows fall in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -70,17 +71,27 @@ def append_new(
 ) -> None:
     """Append the rows of ``df`` whose ``key`` is not stored yet.
 
-    ``partition_cols`` must be part of ``key``: the join then prunes the
-    stored table to the partitions that the new rows fall in.
+    ``partition_cols`` must be part of ``key``.  The partitions that the new
+    rows fall in are looked up first, and the stored table is cut down to them
+    before the join; Spark does not do that for an anti join by itself.
     ``unique=True`` states that ``df`` already holds one row per key.
     """
     new = df if unique else df.dropDuplicates(list(key))
     stored = read_stored(df.sparkSession, path)
     if stored is not None:
-        new = new.join(stored.select(*key), list(key), "left_anti")
+        new = new.join(in_partitions_of(stored, df, partition_cols).select(*key), list(key), "left_anti")
     new.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
+def in_partitions_of(stored: DataFrame, df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """The rows of a partitioned table in partitions that ``df`` has rows for; others are not read.
+
+    Partition values, such as dates, are few enough to list.
+    """
+    values = [[r[0] for r in df.select(c).distinct().collect()] for c in partition_cols]
+    return stored.where(reduce(Column.__and__, (F.col(c).isin(found) for c, found in zip(partition_cols, values))))
+
+
 def write_csv_by_date(df: DataFrame, folder: str, date_col: str, order_col: str) -> None:
     """One CSV file per date under ``folder/<date_col>_export=YYYY-MM-DD/``.
 

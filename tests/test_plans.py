@@ -52,3 +52,16 @@ def test_narrow_and_wide_input_shuffle_and_sort_once(spark, sf001):
         assert len(exchanges) == 1 and "topic_offset" in exchanges[0]
         assert sum("- Sort " in s or "Sort [" in s for s in steps) == 1
 
+
+
+def test_skip_existing_reads_only_touched_partitions(spark, tmp_path):
+    from roadpulse.sources import sinks
+
+    rows = lambda *days: spark.createDataFrame([(dt.date(2026, 3, d), f"s{d}") for d in days], "report_date date, sensor_id string")
+    table, key = f"{tmp_path}/report", ["report_date", "sensor_id"]
+    sinks.append_new(rows(1, 2, 3), table, key, ["report_date"])
+    part = sinks.in_partitions_of(spark.read.parquet(table), rows(3, 4), ["report_date"])
+    assert "PartitionFilters: [report_date" in plan_text(part).replace("isnotnull(report_date", "report_date")
+    assert [r.sensor_id for r in part.collect()] == ["s3"]
+    sinks.append_new(rows(3, 4), table, key, ["report_date"])
+    assert sorted(r.sensor_id for r in spark.read.parquet(table).collect()) == ["s1", "s2", "s3", "s4"]
