@@ -41,6 +41,8 @@ from roadpulse.llm.common import checkpointed
 SHARES = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7)
 # No word can hold a line feed.
 END = b"\n"
+# Stands for a null id, as arrays with nulls would turn all their ids into floating-point numbers.
+NO_ID = -(1 << 63)
 
 BLOCK = "block long, ids array<long>, held_out array<boolean>, lengths array<long>, tokens binary, vocabulary binary, n_words long"
 SENT = "shard int, block long, keys binary, counts binary"
@@ -97,7 +99,7 @@ def _blocks(block_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             for doc_id, held, text in zip(*batch.columns):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass").lower()
                 found = [*map(words.__getitem__, data.split()), words[END]]
-                ids.append(doc_id.as_py())
+                ids.append(NO_ID if doc_id.as_py() is None else doc_id.as_py())
                 held_out.append(held.as_py())
                 lengths.append(len(found))
                 tokens.append(np.array(found, np.int32))
@@ -197,7 +199,7 @@ def _scorer(tokens: int, distinct: int, single: int) -> Callable[[pd.DataFrame,
         seen = block.trained.astype(np.float64)
         left_out = traverse(np.maximum(pair - seen, 0), np.maximum(before - seen, 0), root(np.maximum(count - seen, 0)))
         return pd.DataFrame({
-            "doc_id": pd.array([None if i is None or i != i else int(i) for i in row.ids], "Int64"),
+            "doc_id": pd.array([None if i == NO_ID else i for i in row.ids.tolist()], "Int64"),
             "held_out": block.held_out,
             "n_tokens": block.lengths,
             "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),

@@ -199,6 +199,9 @@ def test_language_model_beats_single_words_on_held_out_texts(spark, sf001):
     assert total[0] > total[1]
     empty = spark.createDataFrame([(1, False, None), (2, True, "")], "doc_id long, held_out boolean, text string")
     assert {r.n_tokens for r in language_model.score_texts(empty).collect()} == {1}
+    ids = [None, (1 << 60) + 1, -(1 << 53) - 1]
+    rows = spark.createDataFrame([(i, False, "a") for i in ids], "doc_id long, held_out boolean, text string")
+    assert {r.doc_id for r in language_model.score_texts(rows).collect()} == set(ids)
 
 
 def test_toxic_texts_are_told_apart(spark):
