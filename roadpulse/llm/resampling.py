@@ -159,16 +159,17 @@ def draw(
     and rank: 1, 2, 3 ... from the highest score, ties to the smaller key,
     null for rows that are not drawn.  Rows with too few words or a null key
     are never drawn.  Rows that share a key share its noise, and count singly.
-    The rows are written once to the checkpoint folder: select only what the
+    The rows are written twice to the checkpoint folder: select only what the
     result needs.  No task sorts the whole table.
     """
     score, rank, place, part, start = (free_name(weighed, n) for n in ("score", "rank", "place", "part", "part_start"))
     digits = F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")).cast("binary"), 256), 1, 8)
     uniform = (F.conv(digits, 16, 10).cast("double") + 0.5) / 2.0**32
     fits = (F.col(words) >= least_words) & F.col(key).isNotNull()
+    # Sorting reads its input twice, and weights are dear.
+    scored = checkpointed(weighed.withColumn(score, F.col(weight) + F.floor(-1000 * F.log(-F.log(uniform)))))
     placed = checkpointed(
-        weighed.withColumn(score, F.col(weight) + F.floor(-1000 * F.log(-F.log(uniform))))
-        .orderBy(fits.desc(), F.col(score).desc(), key)
+        scored.orderBy(fits.desc(), F.col(score).desc(), key)
         .withColumn(place, F.monotonically_increasing_id())
     )
     # The id holds the sorted partition's number above its lower 33 bits, and the place in it below.
