@@ -73,9 +73,8 @@ def mix(
     ``weights`` gives the target weight of every value of ``source``, null
     included.  Without it a source's weight is its number of documents to the
     ``power``, which tones down sources that dominate the corpus.  Inside a
-    source the order is shuffled, repeatably.  There may be at most ``cycle``
-    sources.  Clashing column names get underscores.  An empty table stays
-    empty.
+    source the order is shuffled, repeatably.  Clashing column names get
+    underscores.  An empty table stays empty.
     """
     spark = docs.sparkSession
     key, number, slot, position = (free_name(docs, n) for n in ("source_key", "source_row", "slot", "position"))
@@ -95,8 +94,8 @@ def mix(
     ]
     parts = spark.createDataFrame(rows, SCHEDULE).alias("slots")
     numbered = number_rows(keyed, number, within=key).alias("doc")
-    here = (F.col(f"doc.{key}") == F.col("slots.source_key")) & (F.expr(f"doc.{number} div {block_rows * PART_BLOCKS}") == F.col("part"))
-    at = F.expr(f"places[cast(doc.{number} div {block_rows} % {PART_BLOCKS} as int)]")
+    here = (F.col(f"doc.{key}") == F.col("slots.source_key")) & (F.expr(f"doc.{number} div {block_rows * PART_BLOCKS}") == F.col("slots.part"))
+    at = F.expr(f"slots.places[cast(doc.{number} div {block_rows} % {PART_BLOCKS} as int)]")
     return numbered.join(F.broadcast(parts), here).select(
         *(F.col(f"doc.`{c}`") for c in docs.columns),
         at.alias(slot),

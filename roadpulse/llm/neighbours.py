@@ -6,15 +6,15 @@ vector under the signed axis it then lies nearest to.  A query looks into the
 cells of the axes nearest to it, several per table, and the vectors found
 there are ranked by their exact inner products.
 
-Axes compare directions.  If lengths differ, vectors get one more coordinate
-that makes them equally long, so the nearest direction is the largest inner
-product.  Large cells are searched in blocks of bounded size.
+Axes compare directions.  If lengths differ, vectors are filed in bands of
+similar length, and within a band get one more coordinate that makes them
+equally long, so the nearest direction is the largest inner product.  A query
+looks into every band.  Large cells are searched in blocks of bounded size, and
+a query that met too few vectors is compared with all of them.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -24,6 +24,11 @@ from roadpulse.llm.common import broadcast_if_small, checkpointed
 
 FOUND = "query_id long, vec_id long, score double"
 
+# The longest vector of a band is at most this many times as long as the shortest.
+BAND = 1.1
+
+CELL = ["width", "band", "cell"]
+
 
 def hadamard(x: np.ndarray) -> np.ndarray:
     """Walsh-Hadamard transform of each row, up to a factor; the width is a power of two."""
@@ -53,17 +58,14 @@ def nearest_axes(vectors: np.ndarray, table: int, cells: int) -> np.ndarray:
     return np.argsort(-along, axis=1, kind="stable")[:, :cells]
 
 
-def _axes_of(tables: int, cells: int, longest: float, level: bool, query: bool):
+def _axes_of(tables: int, cells: int):
     """Cells (table, axis) of a vector column."""
 
     @F.pandas_udf("array<int>")
     def axes(vectors: pd.Series) -> pd.Series:
         out = pd.Series([None] * len(vectors), dtype=object)
-        for width, part in vectors.groupby(vectors.map(len)):
-            x = np.stack(part.to_numpy()).astype(np.float64)
-            if not level:
-                rest = 0.0 if query else np.sqrt(np.maximum(longest**2 - (x**2).sum(axis=1), 0))
-                x = np.column_stack((x, np.broadcast_to(rest, len(x))))
+        for _, part in vectors.groupby(vectors.map(len)):
+            x = np.stack(part.to_numpy())
             found = [nearest_axes(x, t, cells) for t in range(tables)]
             coded = np.concatenate([f * tables + t for t, f in enumerate(found)], axis=1)
             out.loc[part.index] = pd.Series(list(coded), index=part.index)
@@ -98,62 +100,24 @@ def _search(neighbours: int, rows: int = 128):
     return search
 
 
-def nearest(
-    vectors: DataFrame,
-    is_query,
-    neighbours: int = 20,
-    tables: int = 10,
-    probes: int = 8,
-    least_candidates: int = 1000,
-    block: int = 4096,
-) -> DataFrame:
-    """(query_id, rank, vec_id, score): each query's nearest other rows of ``vectors`` (vec_id, embedding).
+def _best(stored: DataFrame, asked: DataFrame, neighbours: int, block: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): each query's best vectors among those that share a cell with it.
 
-    ``is_query`` is the condition that makes a row a query.  Nearest means the
-    largest inner product; equal ones go by the smaller ``vec_id``.  Each
-    query looks into ``probes`` cells of each table, and into more where
-    the table is so small that it would meet fewer than ``least_candidates``
-    rows; up to that size the search is exact.  Vectors that are null, zero or
-    hold null or non-finite numbers take no part, nor do rows without
-    ``vec_id``.  Of rows that share a ``vec_id`` the smallest vector counts.
-    Only vectors of equal length are compared.
+    ``stored`` and ``asked`` hold an id, a vector and the columns of CELL.
     """
-    finite = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
-    rows = checkpointed(
-        vectors.where("vec_id is not null and embedding is not null").where(finite)
-        .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    )
-    length = F.expr("sqrt(aggregate(embedding, 0D, (s, x) -> s + double(x) * double(x)))")
-    count, shortest, longest, width = rows.agg(F.count("*"), F.min(length), F.max(length), F.max(F.size("embedding"))).first()
-    if not count:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    level = longest <= shortest * (1 + 1e-5)
-    axes = 2 << max(width - level, 1).bit_length()
-    cells = max(probes, math.ceil(axes * min(1.0, least_candidates / count)))
-
-    def filed(df: DataFrame, cells: int, query: bool) -> DataFrame:
-        codes = _axes_of(tables, cells, longest, level, query)("embedding")
-        names = ("query_id", "query") if query else ("vec_id", "embedding")
-        return df.select(
-            F.col("vec_id").alias(names[0]), F.col("embedding").alias(names[1]),
-            F.size("embedding").alias("width"), F.explode(codes).alias("cell"),
-        )
-
-    cell = ["width", "cell"]
-    stored, asked = filed(rows, 1, False), filed(rows.where(is_query), cells, True)
 
     def parts(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*cell).agg(F.ceil(F.count("*") / block).alias(name))
+        return df.groupBy(*CELL).agg(F.ceil(F.count("*") / block).alias(name))
 
-    cuts = broadcast_if_small(checkpointed(parts(stored, "v_parts").join(parts(asked, "q_parts"), cell)))
+    cuts = broadcast_if_small(checkpointed(parts(stored, "v_parts").join(parts(asked, "q_parts"), CELL)))
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         """Rows with the blocks they belong to: one part of their own side, every part of the other."""
         mine = F.pmod(F.xxhash64(df.columns[0]), F.col(own)).alias(own[0])
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other[0])
-        return df.join(cuts, cell).select(*cell, *df.columns[:2], mine, every)
+        return df.join(cuts, CELL).select(*CELL, *df.columns[:2], mine, every)
 
-    at = [*cell, "q", "v"]
+    at = [*CELL, "q", "v"]
     found = (
         dealt(asked, "q_parts", "v_parts").groupBy(*at)
         .cogroup(dealt(stored, "v_parts", "q_parts").groupBy(*at))
@@ -165,3 +129,62 @@ def nearest(
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
         .select("query_id", "rank", "vec_id", "score")
     )
+
+
+def nearest(
+    vectors: DataFrame,
+    is_query,
+    neighbours: int = 20,
+    tables: int = 10,
+    probes: int = 10,
+    block: int = 4096,
+) -> DataFrame:
+    """(query_id, rank, vec_id, score): each query's nearest other rows of ``vectors`` (vec_id, embedding).
+
+    ``is_query`` is the condition that makes a row a query.  Nearest means the
+    largest inner product; equal ones go by the smaller ``vec_id``.  Each
+    query looks into ``probes`` cells of each table, however many rows there
+    are; one that finds fewer than ``neighbours`` vectors that way is compared
+    with all.  Vectors that are null, zero or
+    hold null or non-finite numbers take no part, nor do rows without
+    ``vec_id``.  Of rows that share a ``vec_id`` the smallest vector counts.
+    Only vectors of equal length are compared.
+    """
+    finite = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
+    length = F.expr("sqrt(aggregate(embedding, 0D, (s, x) -> s + double(x) * double(x)))")
+    rows = checkpointed(
+        vectors.where("vec_id is not null and embedding is not null").where(finite)
+        .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+        .withColumn("length", length)
+    )
+    shortest, longest = rows.agg(F.min("length"), F.max("length")).first()
+    if longest is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    numbers = F.col("embedding").cast("array<double>")
+    if longest <= shortest * (1 + 1e-5):
+        banded = rows.withColumns({"band": F.lit(0.0), "padded": numbers, "direction": numbers})
+    else:
+        # Lengths too small or large for a double have no band of their own.
+        band = F.coalesce(F.floor((F.log(F.lit(longest)) - F.log("length")) / F.log(F.lit(BAND))).cast("double"), F.lit(0.0))
+        rest = F.sqrt(F.greatest(F.pow(longest * F.pow(F.lit(BAND), -F.col("band")), F.lit(2.0)) - F.pow("length", F.lit(2.0)), F.lit(0.0)))
+        banded = rows.withColumn("band", band).withColumns({
+            "padded": F.concat(numbers, F.array(rest)), "direction": F.concat(numbers, F.array(F.lit(0.0))),
+        })
+    # The range of a double has room for a few thousand bands.
+    bands = F.array(*(F.lit(r.band) for r in banded.select("band").distinct().collect()))
+    width = F.size("embedding").alias("width")
+    queries = banded.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), width, "direction")
+    stored = banded.select("vec_id", "embedding", width, "band", F.explode(_axes_of(tables, 1)("padded")).alias("cell"))
+    asked = (
+        queries.withColumn("cells", _axes_of(tables, probes)("direction"))
+        .select("query_id", "query", "width", F.explode(bands).alias("band"), "cells")
+        .select("query_id", "query", "width", "band", F.explode("cells").alias("cell"))
+    )
+    best = checkpointed(_best(stored, asked, neighbours, block))
+    enough = best.where(F.col("rank") == neighbours).select("query_id")
+    everywhere = [F.lit(0.0).alias("band"), F.lit(0).alias("cell")]
+    short = checkpointed(queries.join(enough, "query_id", "left_anti").select("query_id", "query", "width", *everywhere))
+    if short.isEmpty():
+        return best
+    rest = _best(rows.select("vec_id", "embedding", width, *everywhere), short, neighbours, block)
+    return best.join(short.select("query_id"), "query_id", "left_anti").unionByName(rest)

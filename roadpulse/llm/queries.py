@@ -59,14 +59,14 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id in its group of near-duplicates."""
-    return simhash.near_duplicates(read(spark, tables, "documents")).select(
+    return simhash.near_duplicates(read(spark, tables, "documents").select("doc_id", "text")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and positions of personal data in each document, and of terms that reveal it."""
-    found = privacy.sanitise(read(spark, tables, "documents"))
+    found = privacy.sanitise(read(spark, tables, "documents").select("doc_id", "text"))
     counts = [F.expr(f"size(filter(spans, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k, _, _ in privacy.KINDS]
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     base = listed.format(f"filter(spans, s -> s.kind != '{privacy.TERM_KIND}')")
@@ -75,12 +75,15 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The place of each document when sources are interleaved by target weights."""
-    return mixing.mix(read(spark, tables, "documents")).select("doc_id", "source", "slot", "position")
+    mixed = mixing.mix(read(spark, tables, "documents"))
+    slot, position = mixed.columns[-2:]
+    return mixed.select("doc_id", "source", F.col(slot).alias("slot"), F.col(position).alias("position"))
 
 
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document stands in benchmark items, and which items these are."""
-    found = decontamination.find_passages(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+    documents = read(spark, tables, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(documents, read(spark, tables, "benchmark"))
     return found.select(
         "doc_id", "overlap.n_words", "overlap.n_hit", F.size("overlap.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
@@ -90,7 +93,7 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
     """The licence notices in each document."""
-    return licences.scan_licences(read(spark, tables, "documents")).select("doc_id", "licences")
+    return licences.scan_licences(read(spark, tables, "documents").select("doc_id", "text")).select("doc_id", "licences")
 
 
 def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,7 +116,7 @@ def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
 
 def aligned_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
     """How the tokens of two tokenizers align in each document, and how usual their links are."""
-    aligned = alignment.align_tokenizers(read(spark, tables, "documents"), hashed=True)
+    aligned = alignment.align_tokenizers(read(spark, tables, "documents").select("doc_id", "text"), hashed=True)
     return aligned.withColumnRenamed("groups", "groups_sha256")
 
 
@@ -127,7 +130,7 @@ def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document earlier ones hold already, and a digest of what is left."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
-    return repeats.remove_repeats(read(spark, tables, "documents")).select(
+    return repeats.remove_repeats(read(spark, tables, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
 

@@ -65,11 +65,13 @@ def segments(model: ToxicityModel, text: str | None) -> tuple[int, list[tuple[in
 
     Words that are no evidence share one small negative weight, so only the
     others need a step of the scan.  Each step appends a segment, then merges
-    it with earlier ones while that raises the score (Ruzzo and Tompa).
+    it with earlier ones while that raises the score (Ruzzo and Tompa).  Every
+    segment knows the last one before it that starts from a lower sum, so
+    those between are passed over at once and the scan takes linear time.
     """
     # left and right: summed weights before and up to the end of a segment
     total, last, count = 0.0, -1, 0
-    found: list[tuple[float, float, int, int]] = []
+    found: list[tuple[float, float, int, int, int]] = []
     for count, m in enumerate(WORD.finditer(text or ""), 1):
         weight = model.weigh(m[0].lower())
         if not weight:
@@ -81,16 +83,17 @@ def segments(model: ToxicityModel, text: str | None) -> tuple[int, list[tuple[in
             continue
         left, right, start, end = total, total + weight, m.start(), m.end()
         total = right
+        lower = len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][0] >= left:
-                j -= 1
-            if j < 0 or found[j][1] >= right:
+            while lower >= 0 and found[lower][0] >= left:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][1] >= right:
                 break
-            left, start = found[j][0], found[j][2]
-            del found[j:]
-        found.append((left, right, start, end))
-    return count, [(start, end, right - left) for left, right, start, end in found]
+            merged = lower
+            left, _, start, _, lower = found[merged]
+            del found[merged:]
+        found.append((left, right, start, end, lower))
+    return count, [(start, end, right - left) for left, right, start, end, _ in found]
 
 
 def judge(model: ToxicityModel, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
@@ -160,7 +163,7 @@ def learn(
         .where(F.col("toxic") > 0)
         .withColumn("stem", F.substring("word", 1, stem_letters))
     )
-    texts = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
+    texts = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     toxic_texts, clean_texts = texts.get(1, 0), texts.get(0, 0)
     if not toxic_texts or not clean_texts:
         return ToxicityModel({}, {}, stem_letters, prior=0.01)
