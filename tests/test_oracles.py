@@ -2,7 +2,7 @@
 
 import pytest
 
-from roadpulse.plans import health_jobs, message_jobs, report_jobs, stream_jobs, table_jobs
+from roadpulse.plans import health_jobs, message_jobs, report_jobs, stream_jobs, table_jobs, threshold_jobs
 from tests.oracle import assert_same
 
 REPORT = [
@@ -33,6 +33,7 @@ CASES = (
     + [(message_jobs, n) for n in MESSAGES]
     + [(health_jobs, n) for n in HEALTH]
     + [(stream_jobs, n) for n in STREAMS]
+    + [(threshold_jobs, n) for n in ("intervention_tuning", "alert_congestion_context")]
 )
 
 
