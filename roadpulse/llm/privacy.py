@@ -35,22 +35,41 @@ TERM_KIND = "term"
 SPANS = "array<struct<start: int, end: int, value: string>>"
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is worked out once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _chunks(items: str) -> str:
+    """SQL for an array cut into as many chunks as each has items.
+
+    Adding to an array or text copies it.  Chunks keep what is copied short, so
+    that texts with very many matches do not take quadratic time.
+    """
+    step = f"cast(ceil(sqrt(size({items}))) as int)"
+    return f"transform(sequence(0, size({items}) - 1, {step}), i -> slice({items}, i + 1, {step}))"
+
+
 def matches(text: str, pattern: str, column: bool = False) -> Column:
     """All matches of ``pattern`` (with ``column``: the pattern in that column) in column ``text`` with their positions.
 
     The pieces between matches have known lengths, so positions are running sums.
     """
     p = pattern if column else "r'" + pattern.replace("'", "\\'") + "'"
+    pieces = f"""transform(arrays_zip(split({text}, {p}, -1), regexp_extract_all({text}, {p}, 0)),
+        x -> struct(char_length(x.`0`) as gap, coalesce(char_length(x.`1`), 0) as size, x.`1` as value))"""
+    starts = """aggregate(chunks, array(0), (starts, chunk) -> concat(starts, array(
+        element_at(starts, -1) + aggregate(chunk, 0, (n, x) -> n + x.gap + x.size))))"""
+    found = f"""flatten(zip_with(chunks, slice({starts}, 1, size(chunks)), (chunk, start) -> aggregate(
+        chunk,
+        struct(start as at, cast(array() as {SPANS}) as found),
+        (acc, x) -> struct(
+            acc.at + x.gap + x.size as at,
+            case when x.value is null then acc.found else concat(acc.found, array(struct(
+                acc.at + x.gap as start, acc.at + x.gap + x.size as end, x.value as value))) end as found),
+        acc -> acc.found)))"""
     return F.expr(f"""
-        case when {text} rlike {p} then aggregate(
-            arrays_zip(split({text}, {p}, -1), regexp_extract_all({text}, {p}, 0)),
-            struct(0 as at, cast(array() as {SPANS}) as found),
-            (acc, x) -> struct(
-                acc.at + char_length(x.`0`) + coalesce(char_length(x.`1`), 0) as at,
-                case when x.`1` is null then acc.found else concat(acc.found, array(struct(
-                    acc.at + char_length(x.`0`) as start, acc.at + char_length(x.`0`) + char_length(x.`1`) as end, x.`1` as value
-                ))) end as found),
-            acc -> acc.found)
+        case when {text} rlike {p} then {_let("pieces", pieces, _let("chunks", _chunks("pieces"), found))}
         else cast(array() as {SPANS}) end""")
 
 
@@ -142,12 +161,23 @@ def redacted(text: str, spans: str) -> Column:
 
 def replaced(text: str, spans: str, mark: str) -> Column:
     """``text`` with every span ``s`` replaced by the SQL expression ``mark``."""
+    ordered = f"array_sort(transform({spans}, s -> struct(s.start as start, s.end as end, s.kind as kind)))"
+    # Where the spans up to each chunk end; the first value stands before all of them.
+    ends = """aggregate(chunks, array(0), (ends, chunk) -> concat(ends, array(
+        greatest(element_at(ends, -1), array_max(transform(chunk, s -> s.end))))))"""
+    piece = f"substring({text}, bounds.first + 1, bounds.last - bounds.first)"
+    chunk = f"""aggregate(
+        chunk,
+        struct(bounds.first as at, '' as done),
+        (acc, s) -> struct(
+            greatest(acc.at, s.end) as at,
+            case when s.start < acc.at then acc.done
+                 else concat(acc.done, substring(piece, acc.at - bounds.first + 1, s.start - acc.at), {mark}) end as done),
+        acc -> acc.done)"""
+    bounds = "zip_with(slice(ends, 1, size(chunks)), slice(ends, 2, size(chunks)), (a, b) -> struct(a as first, b as last))"
+    done = f"""concat(
+        array_join(zip_with(chunks, {bounds}, (chunk, bounds) -> {_let("piece", piece, chunk)}), ''),
+        substring({text}, element_at(ends, -1) + 1))"""
     return F.expr(f"""
-        aggregate(
-            array_sort(transform({spans}, s -> struct(s.start as start, s.end as end, s.kind as kind))),
-            struct(0 as at, '' as done),
-            (acc, s) -> struct(
-                greatest(acc.at, s.end) as at,
-                case when s.start < acc.at then acc.done
-                     else concat(acc.done, substring({text}, acc.at + 1, s.start - acc.at), {mark}) end as done),
-            acc -> concat(acc.done, substring({text}, acc.at + 1)))""")
+        case when size({spans}) > 0 then {_let("ordered", ordered, _let("chunks", _chunks("ordered"), _let("ends", ends, done)))}
+        else {text} end""")
