@@ -26,6 +26,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ from roadpulse.sources.workspace import run_folder
 A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Text that is encoded at a time.
 PART_BYTES = 1 << 20
+# Words whose ids a worker remembers before it starts anew, and how long they may be.
+KNOWN_WORDS, KNOWN_CHARACTERS = 200_000, 40
 FACTS = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups": pa.string()}
 POSTINGS = {"a": pa.int32(), "b": pa.int32(), "holders": pa.int64(), "cells": pa.binary(), "planes": pa.binary()}
 INDEX = "block long, document long, id {}, n_a long, n_b long, n_groups long, n_links long, groups string, a int, b int, holders long, cells binary, planes binary"
@@ -62,13 +65,28 @@ def piece_bytes(piece: str) -> bytes:
     return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
 
 
+# White space and the word after it.  No byte-level token goes on from a word into white space.
+SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+
+
+def splits_at_words(a: dict) -> bool:
+    """Whether a tokenizer, given as its JSON, encodes a text as it encodes the text's words one by one."""
+    split = a["pre_tokenizer"] or {}
+    plain = not any(a[step] for step in ("normalizer", "post_processor", "truncation", "padding")) and not a["model"].get("dropout")
+    by_words = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+    return plain and by_words and all(t["special"] for t in a["added_tokens"])
+
+
 class TokenizerPair:
     def __init__(self, a_json: str, b_model: bytes):
         self.a = Tokenizer.from_str(a_json)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=b_model)
         values = byte_characters()
-        added = {t["content"]: t["content"].encode() for t in json.loads(a_json)["added_tokens"]}
+        a_parts = json.loads(a_json)
+        self.by_words, self.known = splits_at_words(a_parts), {}
+        added = {t["content"]: t["content"].encode() for t in a_parts["added_tokens"]}
         self.a_bytes = [b""] * self.a.get_vocab_size()
         for token, i in self.a.get_vocab().items():
             self.a_bytes[i] = added[token] if token in added else bytes(map(values.__getitem__, token))
@@ -78,9 +96,24 @@ class TokenizerPair:
         self.ids = max(len(self.a_bytes), len(self.b_bytes))
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
 
+    def encode_a(self, texts: list[str]) -> list[list[int]]:
+        """Ids of A for each text; where A allows it, words are encoded once and then known."""
+        if not self.by_words:
+            return [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        parts = [WORD.findall(t) for t in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        new = list(set(chain.from_iterable(parts)).difference(self.known))
+        self.known.update(zip(new, (e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False))))
+        ids = [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in parts]
+        for word in new:
+            if len(word) > KNOWN_CHARACTERS:
+                del self.known[word]
+        return ids
+
     def encode(self, texts: list[str]) -> tuple[list, list]:
         """Ids of A and B for each text; none where either one's tokens do not spell out the text."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        a = self.encode_a([" " + t for t in texts])
         b = self.b.encode(texts, num_threads=1)
         for i, text in enumerate(texts):
             data = (" " + text).encode() if text else b""
@@ -104,12 +137,15 @@ def align(pair: TokenizerPair, texts: list[str], hashed: bool) -> tuple[dict, np
     """
     encoded = pair.encode(texts)
     n_a, n_b = ([len(ids) for ids in side] for side in encoded)
-    a, b = (np.fromiter((i for ids in side for i in ids), np.int64, sum(n)) for side, n in zip(encoded, (n_a, n_b)))
+    a, b = (np.fromiter(chain.from_iterable(side), np.int64, sum(n)) for side, n in zip(encoded, (n_a, n_b)))
     # Texts stand one after the other; where one ends, tokens of both end.
     a_ends, b_ends = np.cumsum(pair.a_lengths[a]), np.cumsum(pair.b_lengths[b])
     last = np.cumsum(n_a)
     text_ends = np.concatenate(([0], a_ends))[last]
-    link_ends, group_ends = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
+    # Both lists ascend, which a stable sort merges; an end in both stands there twice.
+    ends = np.sort(np.concatenate((a_ends, b_ends)), kind="stable")
+    again = np.diff(ends, prepend=-1) == 0
+    link_ends, group_ends = ends[~again], ends[again]
 
     def per_text(ends: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(ends, text_ends, "right"), prepend=0)

@@ -64,3 +64,13 @@ def test_texts_that_a_tokenizer_changes_have_no_tokens(spark):
     found = alignment.align_tokenizers(spark.createDataFrame([(1, "a▁b"), (2, "ab")], "doc_id long, text string"), hashed=True)
     assert {(r.doc_id, r.n_a > 0, len(r.groups)) for r in found.collect()} == {(1, False, 0), (2, True, 64)}
     assert alignment.align_tokenizers(spark.createDataFrame([], "doc_id string, text string")).count() == 0
+
+
+def test_words_give_the_ids_of_the_whole_text(pair, monkeypatch):
+    rng = random.Random(7)
+    # Made up for the test: white space of all kinds, controls and marks next to each other.
+    signs = [*map(chr, (*range(33), 0x85, 0xA0, 0x180E, 0x2003, 0x200B, 0x2028, 0x3000, 0x301)), *" a9!é日'" * 3, "'s", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(3000)]
+    whole = [pair.a.encode(t, add_special_tokens=False).ids for t in texts]
+    monkeypatch.setattr(alignment, "KNOWN_WORDS", 1000)
+    assert pair.by_words and [ids for i in range(0, 3000, 500) for ids in pair.encode_a(texts[i:i + 500])] == whole
